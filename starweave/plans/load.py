@@ -94,8 +94,10 @@ def _amount_columns(star: StarSpec) -> list[str]:
     return list(star.fact.amounts.values())
 
 
-def _stage(staged: DataFrame, warehouse: ParquetWarehouse, load_id: str, star: StarSpec,
-           tables: Sequence[str]) -> dict[str, int]:
+def stage_load(staged: DataFrame, warehouse: ParquetWarehouse, load_id: str, star: StarSpec = CLAIMS_STAR,
+               tables: Sequence[str] = EXTRACT_TABLES) -> dict[str, int]:
+    """Store the staged rows under ``load_id`` (step 1) and return the load
+    report's input counts, observed while writing."""
     obs = Observation(f"staging-{load_id}")
     metrics = [F.count(F.lit(1)).alias("rows_read")]
     metrics += [F.count_if(F.col("table_name") == F.lit(t)).alias(f"rows_read_{t}") for t in tables]
@@ -186,7 +188,7 @@ def load_star(staged: DataFrame, warehouse: ParquetWarehouse, load_id: str,
     date or amount is malformed.  ``conflict_key`` (fact columns) skips a fact
     whose key repeats an earlier row's or a stored fact's.
     """
-    report = _stage(staged, warehouse, load_id, star, tables)
+    report = stage_load(staged, warehouse, load_id, star, tables)
     if strict and (report["malformed_dates"] or report["malformed_amounts"]):
         raise MalformedInputError(
             f"load {load_id}: {report['malformed_dates']} malformed dates and "
