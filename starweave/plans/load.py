@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 from starweave.functions.amounts import amount_malformed
 from starweave.functions.dates import parse_date, strict_date_ok
-from starweave.functions.markers import MISSING_MARKERS
+from starweave.functions.markers import MISSING_MARKERS, present
+from starweave.functions.text import normalize_header
 from starweave.operators.dimensions import (LONG_SCHEMA, DateDimensionSpec, dimension_stats,
                                             from_long, member_rows, new_members_long, to_long)
 from starweave.operators.facts import (DEFAULT_BROADCAST_ROWS, build_fact, should_broadcast,
@@ -36,6 +37,7 @@ from starweave.operators.facts import (DEFAULT_BROADCAST_ROWS, build_fact, shoul
 from starweave.operators.staging import stage_rows, union_by_name
 from starweave.plans import claims
 from starweave.session import materialize
+from starweave.sources.delimited import field_by_name, read_csv_files
 from starweave.sources.tables import EXTRACT_TABLES, read_extracts
 from starweave.sources.warehouse import ParquetWarehouse
 
@@ -86,6 +88,25 @@ def stage_claims(extracts: Mapping[str, DataFrame], star: StarSpec = CLAIMS_STAR
     return stage_rows(extracts, star.loaded_columns, lineage=lineage, markers=markers)
 
 
+def stage_records(records: DataFrame, star: StarSpec = CLAIMS_STAR,
+                  markers: Sequence[str] = MISSING_MARKERS, normalize: bool = True) -> DataFrame:
+    """Staged rows from parsed CSV records of any layout: each loaded column is
+    taken by (normalized) header name, so layouts align without a shuffle.
+    Lineage is the file name and the record's position in it."""
+    names = F.transform("header", normalize_header) if normalize else F.col("header")
+    keyed = records.select(F.element_at(F.split("path", "/"), -1).alias("src_file"),
+                           F.col("record_no").alias("src_line"), names.alias("_names"), "fields")
+    markers = list(markers)
+    cols = [present(field_by_name("_names", "fields", c), markers).alias(c) for c in star.loaded_columns]
+    return keyed.select("src_file", "src_line", *cols, F.col("src_file").alias("table_name"))
+
+
+def read_claims_folder(spark: SparkSession, folder: str, star: StarSpec = CLAIMS_STAR) -> DataFrame:
+    """Staged rows of every CSV extract directly in ``folder``; fails when the
+    folder holds no CSV file."""
+    return stage_records(read_csv_files(spark, folder), star)
+
+
 def _date_columns(star: StarSpec) -> list[str]:
     return list(star.fact.date_roles.values())
 
