@@ -276,15 +276,33 @@ def member_rows(staged: DataFrame, specs, date_columns: Iterable[str] = (),
     return exploded.where(complete)
 
 
-def new_members_long(candidates: DataFrame, existing_long: DataFrame, specs) -> DataFrame:
-    """Members to append, in long form with ids, for every dimension in ``specs``.
+def _sentinel_condition(specs) -> Column:
+    cond = None
+    for s in specs:
+        c = (F.col("dimension") == F.lit(s.table)) & (F.col("key") == F.array(
+            *[F.lit(v) for v in _sentinel_key(s)]))
+        cond = c if cond is None else cond | c
+    return cond
+
+
+def add_members_long(candidates: DataFrame, existing_long: DataFrame, specs):
+    """Members to append, in long form with ids, and per-dimension stats.
 
     ``candidates`` is the output of :func:`member_rows`.  Each dimension's
     sentinel is added if absent; a candidate equal to a sentinel key merges with
     it.  New members of a dimension get ids after its stored maximum: the
     sentinel first, then ascending key order.
+
+    The new members are sorted by range and written once; per-partition counts
+    (one row per partition and dimension) come back to the driver, which turns
+    them into id offsets.  The returned members depend only on that written
+    table, so appending them to the stored dimensions cannot change them.
+    Stats per table: members after the load, members added, the unknown id.
     """
     spark = candidates.sparkSession
+    stored = {r["dimension"]: r for r in existing_long.groupBy("dimension").agg(
+        F.count(F.lit(1)).alias("n"), F.max("id").alias("max_id"),
+        F.max(F.when(_sentinel_condition(specs), F.col("id"))).alias("unknown_id")).collect()}
     sentinels = spark.createDataFrame(
         [(s.table, _sentinel_key(s), [s.unknown[a] for a in _spec_attr_names(s)]) for s in specs],
         "dimension string, key array<string>, attrs array<string>")
@@ -301,29 +319,42 @@ def new_members_long(candidates: DataFrame, existing_long: DataFrame, specs) ->
                    .withColumn("_pos", F.monotonically_increasing_id()))
     tagged = materialize(tagged, "members").withColumn(
         "_local", F.col("_pos") - F.shiftleft(F.col("_part").cast("long"), 33))
-    counts = tagged.groupBy("_part", "dimension").agg(F.count(F.lit(1)).alias("_n"),
-                                                      F.min("_local").alias("_first"))
-    before = (Window.partitionBy("dimension").orderBy("_part")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    base = existing_long.groupBy("dimension").agg(F.max("id").alias("_base"))
-    offsets = (counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-                     .join(base, "dimension", "left")
-                     .select("_part", "dimension", "_first",
-                             (F.coalesce(F.col("_base"), F.lit(0)) + F.col("_off")).alias("_start")))
-    return (tagged.join(F.broadcast(offsets), ["_part", "dimension"])
-                  .select("dimension", "key", "attrs",
-                          (F.col("_start") + F.col("_local") - F.col("_first") + 1)
-                          .cast("long").alias("id")))
+    counts = (tagged.groupBy("_part", "dimension")
+                    .agg(F.count(F.lit(1)).alias("n"), F.min("_local").alias("first"),
+                         F.max(F.when(F.col("_prio") == 0, F.col("_local"))).alias("sentinel_at"))
+                    .collect())
+    next_id = {s.table: int((stored.get(s.table) or {"max_id": 0})["max_id"] or 0) for s in specs}
+    stats = {s.table: {"members": int(stored[s.table]["n"]) if s.table in stored else 0,
+                       "added": 0,
+                       "unknown_id": stored[s.table]["unknown_id"] if s.table in stored else None}
+             for s in specs}
+    offsets = []
+    for r in sorted(counts, key=lambda r: (r["dimension"], r["_part"])):
+        start = next_id[r["dimension"]]
+        offsets.append((r["_part"], r["dimension"], int(r["first"]), start))
+        if r["sentinel_at"] is not None:
+            stats[r["dimension"]]["unknown_id"] = start + int(r["sentinel_at"]) - int(r["first"]) + 1
+        next_id[r["dimension"]] = start + int(r["n"])
+        stats[r["dimension"]]["added"] += int(r["n"])
+        stats[r["dimension"]]["members"] += int(r["n"])
+    offsets_df = spark.createDataFrame(
+        offsets, "_part int, dimension string, _first long, _start long")
+    members = (tagged.join(F.broadcast(offsets_df), ["_part", "dimension"])
+                     .select("dimension", "key", "attrs",
+                             (F.col("_start") + F.col("_local") - F.col("_first") + 1)
+                             .cast("long").alias("id")))
+    return members, stats
+
+
+def new_members_long(candidates: DataFrame, existing_long: DataFrame, specs) -> DataFrame:
+    """Members to append, in long form with ids (see :func:`add_members_long`)."""
+    return add_members_long(candidates, existing_long, specs)[0]
 
 
 def dimension_stats(members_long: DataFrame, specs) -> dict[str, dict[str, int]]:
     """Member count, unknown id and (with a boolean ``_new`` column) members added,
     per dimension: one small aggregate to the driver."""
-    sentinel = None
-    for s in specs:
-        cond = (F.col("dimension") == F.lit(s.table)) & (F.col("key") == F.array(
-            *[F.lit(v) for v in _sentinel_key(s)]))
-        sentinel = cond if sentinel is None else sentinel | cond
+    sentinel = _sentinel_condition(specs)
     added = F.count_if(F.col("_new")) if "_new" in members_long.columns else F.lit(0)
     rows = (members_long.groupBy("dimension")
             .agg(F.count(F.lit(1)).alias("members"),

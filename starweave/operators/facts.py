@@ -63,15 +63,20 @@ def should_broadcast(dim: DataFrame, broadcast_rows: int | None) -> bool:
 
 def lookup(facts: DataFrame, dim: DataFrame, fact_keys: Sequence[Column], dim_keys: Sequence[str],
            id_col: str, out_col: str, unknown: int, broadcast: bool,
-           spread_by: Sequence[str] = ("src_file", "src_line")) -> DataFrame:
+           spread_by: Sequence[str] = ("src_file", "src_line"),
+           carry: Mapping[str, tuple[str, object]] | None = None) -> DataFrame:
     """Left-join ``facts`` to ``dim`` on equal keys and add ``out_col``.
 
     ``out_col`` is the member id, or ``unknown`` when a key part is null or
-    matches no member.
+    matches no member.  ``carry`` maps output columns to (member column,
+    unknown member's value): the resolved member's attributes come along from
+    the same join.
     """
     tag = f"_{out_col}"
+    carry = dict(carry or {})
     d = dim.select(F.col(id_col).alias(f"{tag}_id"),
-                   *[F.col(k).alias(f"{tag}_k{i}") for i, k in enumerate(dim_keys)])
+                   *[F.col(k).alias(f"{tag}_k{i}") for i, k in enumerate(dim_keys)],
+                   *[F.col(src).alias(f"{tag}_c_{name}") for name, (src, _) in carry.items()])
     f = facts.withColumns({f"{tag}_f{i}": c for i, c in enumerate(fact_keys)})
     if broadcast:
         cond = [F.col(f"{tag}_f{i}") == F.col(f"{tag}_k{i}") for i in range(len(dim_keys))]
@@ -92,7 +97,11 @@ def lookup(facts: DataFrame, dim: DataFrame, fact_keys: Sequence[Column], dim_ke
         cond = [F.col(f"{tag}_miss") == F.col(f"{tag}_dmiss")] + [
             F.col(f"{tag}_f{i}") == F.col(f"{tag}_k{i}") for i in range(len(dim_keys))]
         joined = f.join(d, cond, "left")
-    out = joined.withColumn(out_col, F.coalesce(F.col(f"{tag}_id"), F.lit(unknown).cast("long")))
+    matched = F.col(f"{tag}_id").isNotNull()
+    out = joined.withColumns({
+        out_col: F.coalesce(F.col(f"{tag}_id"), F.lit(unknown).cast("long")),
+        **{name: F.when(matched, F.col(f"{tag}_c_{name}")).otherwise(F.lit(value).cast(d.schema[f"{tag}_c_{name}"].dataType))
+           for name, (_, value) in carry.items()}})
     return out.drop(*[c for c in out.columns if c.startswith(f"{tag}_")])
 
 
@@ -118,13 +127,17 @@ def lookup_dates(facts: DataFrame, dim_date: DataFrame, roles: Mapping[str, str]
 def build_fact(staged: DataFrame, dims: Mapping[str, DataFrame], spec: FactSpec, date_spec,
                keep: Iterable[str] = ("src_file", "src_line"),
                broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
-               stats: Mapping[str, Mapping[str, int]] | None = None) -> DataFrame:
+               stats: Mapping[str, Mapping[str, int]] | None = None,
+               carry: Mapping[str, Sequence[tuple[str, str]]] | None = None) -> DataFrame:
     """One fact per staged row with every foreign key resolved (never null),
     amounts as decimals (malformed text gives null) and text columns copied.
 
     ``stats`` (member count and unknown id per dimension, as the member step
-    reports them) saves one small query per dimension.
+    reports them) saves one small query per dimension.  ``carry`` maps a
+    foreign key to (output column, member column) pairs to keep the resolved
+    member's business keys next to its id.
     """
+    carry = {fk: list(pairs) for fk, pairs in (carry or {}).items()}
     keep = list(keep)
 
     def unknown_of(table, dim, keys, id_col):
@@ -145,17 +158,21 @@ def build_fact(staged: DataFrame, dims: Mapping[str, DataFrame], spec: FactSpec,
         needed |= {dspec.sources[k] for k in dspec.keys}
     facts = staged.select(*keep, *sorted(needed - set(keep)))
     bc_dates = small(date_spec.table, dim_date)
+    date_sentinel = F.to_date(F.lit(date_spec.unknown))
     for fk, src in spec.date_roles.items():
+        keep_keys = {name: (col, date_sentinel) for name, col in carry.get(fk, [])}
         facts = lookup(facts, dim_date, [parse_date(F.col(src))], [date_spec.key], date_spec.id_col,
-                       fk, date_unknown, bc_dates)
+                       fk, date_unknown, bc_dates, carry=keep_keys)
     for fk, dspec in spec.dimension_roles.items():
         dim = dims[dspec.table]
         unk = unknown_of(dspec.table, dim, {k: dspec.unknown[k] for k in dspec.keys}, dspec.id_col)
         fact_keys = [F.nullif(F.col(dspec.sources[k]), F.lit("")) for k in dspec.keys]
+        keep_keys = {name: (col, dspec.unknown[col]) for name, col in carry.get(fk, [])}
         facts = lookup(facts, dim, fact_keys, list(dspec.keys), dspec.id_col, fk, unk,
-                       small(dspec.table, dim))
+                       small(dspec.table, dim), carry=keep_keys)
+    carried = [name for pairs in carry.values() for name, _ in pairs]
     return facts.select(
-        *keep, *spec.foreign_keys,
+        *keep, *spec.foreign_keys, *carried,
         *[parse_amount(F.col(src), AMOUNT_TYPE).alias(c) for c, src in spec.amounts.items()],
         *[F.col(src).alias(c) for c, src in spec.texts.items()])
 

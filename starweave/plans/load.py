@@ -30,13 +30,12 @@ from starweave.functions.amounts import amount_malformed
 from starweave.functions.dates import parse_date, strict_date_ok
 from starweave.functions.markers import MISSING_MARKERS, present
 from starweave.functions.text import normalize_header
-from starweave.operators.dimensions import (LONG_SCHEMA, DateDimensionSpec, dimension_stats,
-                                            from_long, member_rows, new_members_long, to_long)
+from starweave.operators.dimensions import (LONG_SCHEMA, DateDimensionSpec, add_members_long,
+                                            from_long, member_rows, to_long)
 from starweave.operators.facts import (DEFAULT_BROADCAST_ROWS, build_fact, should_broadcast,
                                        skip_conflicts)
 from starweave.operators.staging import stage_rows, union_by_name
 from starweave.plans import claims
-from starweave.session import materialize
 from starweave.sources.delimited import field_by_name, read_csv_files
 from starweave.sources.tables import EXTRACT_TABLES, read_extracts
 from starweave.sources.warehouse import ParquetWarehouse
@@ -147,12 +146,9 @@ def load_members(staged: DataFrame, warehouse: ParquetWarehouse, star: StarSpec
     dates = _date_columns(star)
     parsed = staged.select(*order_by, *[c for c in staged.columns if c not in dates and c not in order_by],
                            *[parse_date(c).alias(c) for c in dates])
-    existing = union_by_name([to_long(warehouse.read(s.table, s.schema()), s) for s in specs])
-    existing = existing.unionByName(spark.createDataFrame([], LONG_SCHEMA))
-    fresh = materialize(new_members_long(member_rows(parsed, specs, dates, order_by), existing, specs),
-                        "new-members")
-    stats = dimension_stats(existing.withColumn("_new", F.lit(False))
-                            .unionByName(fresh.withColumn("_new", F.lit(True))), specs)
+    stored = [to_long(warehouse.read(s.table), s) for s in specs if warehouse.exists(s.table)]
+    existing = union_by_name(stored + [spark.createDataFrame([], LONG_SCHEMA)])
+    fresh, stats = add_members_long(member_rows(parsed, specs, dates, order_by), existing, specs)
     # The tables are independent, so their appends run as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=len(specs)) as pool:
         done = [pool.submit(warehouse.append, from_long(fresh, s), s.table)
@@ -174,7 +170,7 @@ def load_facts(staged: DataFrame, warehouse: ParquetWarehouse, load_id: str,
     """Resolve staged rows, store them as staged facts, then publish the partition."""
     dims = read_dimensions(warehouse, star)
     facts = build_fact(staged, dims, star.fact, star.dates, keep=lineage,
-                       broadcast_rows=broadcast_rows, stats=stats)
+                       broadcast_rows=broadcast_rows, stats=stats, carry=resolved_key_columns(star))
     attempted = None
     if conflict_key:
         stored = (warehouse.read(star.fact.table).where(F.col(LOAD_ID) != F.lit(load_id))
@@ -224,6 +220,16 @@ def load_star(staged: DataFrame, warehouse: ParquetWarehouse, load_id: str,
     return LoadResult(warehouse, load_id, report, stats, tuple(lineage))
 
 
+def resolved_key_columns(star: StarSpec = CLAIMS_STAR) -> dict[str, list[tuple[str, str]]]:
+    """Per foreign key, the (output column, member column) pairs of the business
+    keys a resolved fact shows."""
+    out: dict[str, list[tuple[str, str]]] = {}
+    if star is CLAIMS_STAR:
+        for name, fk, dim_col in claims.RESOLVED_KEY_COLUMNS:
+            out.setdefault(fk, []).append((name, dim_col))
+    return out
+
+
 def resolve_facts(facts: DataFrame, dims: Mapping[str, DataFrame], star: StarSpec = CLAIMS_STAR,
                   keep: Sequence[str] = ("src_file", "src_line"),
                   stats: Mapping[str, Mapping[str, int]] | None = None,
@@ -250,10 +256,16 @@ def resolve_facts(facts: DataFrame, dims: Mapping[str, DataFrame], star: StarSpe
     return out.select(*keep, *names, *star.fact.amounts, *star.fact.texts)
 
 
+def resolved_columns(star: StarSpec = CLAIMS_STAR, lineage: Sequence[str] = LINEAGE) -> list[str]:
+    keys = [name for pairs in resolved_key_columns(star).values() for name, _ in pairs]
+    order = [n for n, _, _ in claims.RESOLVED_KEY_COLUMNS if n in keys]
+    return [*lineage, *order, *star.fact.amounts, *star.fact.texts]
+
+
 def resolved_load(result: LoadResult, star: StarSpec = CLAIMS_STAR) -> DataFrame:
-    """The facts of one load with their members' business keys, keyed by lineage."""
-    return resolve_facts(result.staged_facts(), read_dimensions(result.warehouse, star), star,
-                         keep=result.lineage, stats=result.stats or None)
+    """The facts of one load with their members' business keys, keyed by
+    lineage.  The keys were kept from the lookup joins that resolved the ids."""
+    return result.staged_facts().select(*resolved_columns(star, result.lineage))
 
 
 # ------------------------------------------------------------------ jobs

@@ -87,7 +87,8 @@ def build_dim_garantie(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_fact_sinistre(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every staged row resolved to the nine member ids, amounts and texts, in a
     fresh warehouse, with its lineage."""
-    return full_load(spark, tables_dir).staged_facts()
+    result = full_load(spark, tables_dir)
+    return result.staged_facts().select(*result.lineage, *CLAIMS_STAR.fact.columns)
 
 
 def load_claims_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from starweave.functions.amounts import amount_malformed
 from starweave.functions.markers import present
 from starweave.plans.common import SUM_TYPE, amount, day, text
-from starweave.plans.load import (CLAIMS_STAR, LOAD_ID, STAGED_FACTS, load_star, read_dimensions,
-                                  resolve_facts, stage_claims)
+from starweave.plans.load import CLAIMS_STAR, STAGED_FACTS, load_star, resolved_columns, stage_claims
 from starweave.session import new_work_dir
 from starweave.sources.tables import EXTRACT_TABLES, layout_columns, table_path
 from starweave.sources.warehouse import ParquetWarehouse, path_exists
@@ -194,8 +193,7 @@ def load_stream(spark: SparkSession, folder: str, out_dir: str, tables: Sequence
         load_star(batch, warehouse, f"stream-{batch_id:010d}")
 
     run_until_caught_up(stream, handle, f"{out_dir}/checkpoint")
-    facts = warehouse.read(STAGED_FACTS).drop(LOAD_ID)
-    return resolve_facts(facts, read_dimensions(warehouse, CLAIMS_STAR))
+    return warehouse.read(STAGED_FACTS).select(*resolved_columns(CLAIMS_STAR))
 
 
 def stream_load_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
