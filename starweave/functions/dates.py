@@ -62,3 +62,24 @@ def with_calendar(df: DataFrame, date_col: str) -> DataFrame:
         "jour": F.dayofmonth(d),
         "jour_semaine": iso_weekday(d),
     })
+
+
+def utc_date(ts) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    seconds = F.unix_seconds(_col(ts))
+    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
+
+
+def utc_text(ts) -> Column:
+    """An instant as UTC text: yyyy-MM-dd at midnight, else yyyy-MM-dd HH:mm:ss."""
+    seconds = F.unix_seconds(_col(ts))
+    day = F.date_format(utc_date(ts), "yyyy-MM-dd")
+    tod = F.pmod(seconds, F.lit(86400))
+    clock = F.format_string("%02d:%02d:%02d", (tod / 3600).cast("int"), ((tod % 3600) / 60).cast("int"),
+                            (tod % 60).cast("int"))
+    return F.when(tod == 0, day).otherwise(F.concat_ws(" ", day, clock))
+
+
+def utc_instant(text: str) -> Column:
+    """A literal 'yyyy-MM-dd HH:mm:ss' read as a UTC instant."""
+    return F.lit(text.replace(" ", "T") + "Z").cast("timestamp")

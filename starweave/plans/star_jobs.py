@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.functions.dates import parse_date
+from starweave.functions.dates import parse_date, utc_instant
 from starweave.operators.dimensions import build_dimensions, to_long
 from starweave.operators.facts import DEFAULT_BROADCAST_ROWS
 from starweave.plans import claims
@@ -18,7 +18,7 @@ from starweave.session import new_work_dir
 from starweave.sources.tables import EXTRACT_TABLES, read_extracts
 from starweave.sources.warehouse import ParquetWarehouse
 
-# Deliveries that arrived before this instant form the first batch of an
+# Deliveries that arrived before this instant (UTC) form the first batch of an
 # incremental load.
 BATCH_CUTOFF = "2023-01-01 00:00:00"
 
@@ -221,7 +221,7 @@ def reload_claims_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def split_by_arrival(spark: SparkSession, tables_dir: str, cutoff: str = BATCH_CUTOFF):
     """The extracts split into deliveries that arrived before ``cutoff`` and the rest."""
     extracts = read_extracts(spark, tables_dir)
-    before = F.col("src_mtime") < F.lit(cutoff).cast("timestamp")
+    before = F.col("src_mtime") < utc_instant(cutoff)
     first = {n: df.where(before) for n, df in extracts.items()}
     second = {n: df.where(~before) for n, df in extracts.items()}
     return first, second

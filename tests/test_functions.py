@@ -79,3 +79,16 @@ def test_plate_token(spark):
     got = [r.p for r in one_col(spark, ["ab-123-cd", "1234 AB 56", "--", None])
            .select(plate_token("v").alias("p")).collect()]
     assert got == ["AB123CD", "1234AB56", None, None]
+
+
+def test_utc_helpers_ignore_the_session_time_zone(spark):
+    from starweave.functions.dates import utc_date, utc_instant, utc_text
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        df = spark.range(1).select(utc_instant("2023-05-01 00:00:00").alias("a"),
+                                   utc_instant("2023-05-01 08:30:05").alias("b"))
+        r = df.select(utc_text("a").alias("ta"), utc_text("b").alias("tb"), utc_date("b").alias("d")).first()
+        assert (r.ta, r.tb, r.d) == ("2023-05-01", "2023-05-01 08:30:05", dt.date(2023, 5, 1))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
