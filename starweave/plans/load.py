@@ -129,7 +129,7 @@ def stage_load(staged: DataFrame, warehouse: ParquetWarehouse, load_id: str, sta
         bad_dates = bad_dates + (~strict_date_ok(F.col(c))).cast("int")
     metrics += [F.sum(malformed).alias("malformed_amounts"), F.sum(bad_dates).alias("malformed_dates")]
     observed = staged.observe(obs, *metrics)
-    warehouse.replace_partition(observed.withColumn(LOAD_ID, F.lit(load_id)), STAGING, LOAD_ID)
+    warehouse.replace_partition(observed, STAGING, LOAD_ID, load_id)
     return {k: int(v or 0) for k, v in obs.get.items()}
 
 
@@ -180,7 +180,7 @@ def load_facts(staged: DataFrame, warehouse: ParquetWarehouse, load_id: str,
         facts = skip_conflicts(facts, stored, conflict_key, order_by=lineage)
     obs = Observation(f"facts-{load_id}")
     facts = facts.observe(obs, F.count(F.lit(1)).alias("facts_written"))
-    warehouse.replace_partition(facts.withColumn(LOAD_ID, F.lit(load_id)), STAGED_FACTS, LOAD_ID)
+    warehouse.replace_partition(facts, STAGED_FACTS, LOAD_ID, load_id)
     written = int(obs.get.get("facts_written") or 0)
     if conflict_key:
         attempted = int(attempt_obs.get.get("facts_attempted") or 0)
@@ -191,7 +191,7 @@ def load_facts(staged: DataFrame, warehouse: ParquetWarehouse, load_id: str,
 
 def publish_facts(warehouse: ParquetWarehouse, load_id: str, star: StarSpec = CLAIMS_STAR) -> None:
     staged = warehouse.read_partition(STAGED_FACTS, LOAD_ID, load_id)
-    warehouse.replace_partition(staged.select(*star.fact.columns, LOAD_ID), star.fact.table, LOAD_ID)
+    warehouse.replace_partition(staged.select(*star.fact.columns), star.fact.table, LOAD_ID, load_id)
 
 
 def load_star(staged: DataFrame, warehouse: ParquetWarehouse, load_id: str,

@@ -47,7 +47,8 @@ class ParquetWarehouse:
     def append(self, df: DataFrame, name: str) -> None:
         df.write.mode("append").parquet(self.path(name))
 
-    def replace_partition(self, df: DataFrame, name: str, column: str) -> None:
-        """Write ``df`` partitioned by ``column``, replacing only the partitions it holds."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(column).parquet(self.path(name)))
+    def replace_partition(self, df: DataFrame, name: str, column: str, value: str) -> None:
+        """Write ``df`` as the ``column=value`` partition of table ``name``,
+        replacing that partition only (readers of the table see ``column``)."""
+        df = df.drop(column) if column in df.columns else df
+        df.write.mode("overwrite").parquet(f"{self.path(name)}/{column}={value}")

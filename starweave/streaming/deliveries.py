@@ -49,9 +49,7 @@ def run_until_caught_up(stream: DataFrame, handle_batch, checkpoint: str, output
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows under its batch id, replacing a replay's."""
-    (df.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(BATCH_ID).parquet(path))
+    df.write.mode("overwrite").parquet(f"{path}/{BATCH_ID}={batch_id}")
 
 
 def _deliveries(spark, folder, tables, globs=None, max_files=None) -> DataFrame:
