@@ -1,0 +1,82 @@
+"""Seeded synthetic extract rows of any size, computed on executors.
+
+Each column's values are chosen from its name, by the first matching rule:
+
+1. ``NUMESINI``: an integer from 100000 to 999999.
+2. a name starting with ``CODE``: an integer from 1000 to 9999.
+3. containing ``VILLE``: a city.
+4. containing ``INTERMEDIAIRE``: a company name.
+5. containing ``DATE``: a date between two bounds.
+6. containing ``IMMATRICULATION``: a licence plate.
+7. containing ``ASSURE``: a person's name.
+8. ``TYPE_VEHICULE``: an integer from 1 to 5.
+9. containing ``MNT``: an integer from 0 to 99999.
+10. anything else: one word.
+
+Every value is a hash of (seed, table, column, row number), so a rerun with the
+same seed gives the same rows however the work is partitioned.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Small word lists of our own for the text rules.
+CITIES = ("Lyon", "Nantes", "Lille", "Rennes", "Nice", "Dijon", "Brest", "Metz", "Tours", "Reims")
+COMPANY_WORDS = ("Assur", "Courtage", "Conseil", "Garantie", "Horizon", "Atlas", "Azur", "Sud", "Nord", "Ouest")
+FIRST_NAMES = ("Ana", "Louis", "Emma", "Hugo", "Lea", "Jules", "Chloe", "Noah", "Ines", "Adam")
+LAST_NAMES = ("Martin", "Bernard", "Dubois", "Thomas", "Robert", "Richard", "Petit", "Durand", "Leroy", "Moreau")
+WORDS = ("alpha", "bravo", "route", "ville", "choc", "vol", "bris", "feu", "verre", "pluie")
+LETTERS = "ABCDEFGHJKLMNPQRSTVWXYZ"
+
+
+def _h(seed: int, table: str, column: str, salt: str = "") -> Column:
+    """A non-negative 62-bit hash of (seed, table, column, salt, row id)."""
+    return F.abs(F.xxhash64(F.lit(seed), F.lit(table), F.lit(column), F.lit(salt), F.col("id"))) \
+        .bitwiseAND(F.lit((1 << 62) - 1))
+
+
+def _pick(values, h: Column) -> Column:
+    arr = F.array(*[F.lit(v) for v in values])
+    return F.element_at(arr, (h % len(values) + 1).cast("int"))
+
+
+def column_values(table: str, column: str, seed: int, start: dt.date, end: dt.date) -> Column:
+    """The generated text of ``column`` for the row in column ``id``."""
+    h = _h(seed, table, column)
+    span = max((end - start).days, 0) + 1
+    if column == "NUMESINI":
+        v = (F.lit(100000) + h % 900000).cast("string")
+    elif column.startswith("CODE"):
+        v = (F.lit(1000) + h % 9000).cast("string")
+    elif "VILLE" in column:
+        v = _pick(CITIES, h)
+    elif "INTERMEDIAIRE" in column:
+        v = F.concat_ws(" ", _pick(COMPANY_WORDS, h), _pick(COMPANY_WORDS, _h(seed, table, column, "2")))
+    elif "DATE" in column:
+        v = F.date_format(F.date_add(F.lit(start), (h % span).cast("int")), "yyyy-MM-dd")
+    elif "IMMATRICULATION" in column:
+        letter = lambda salt: F.substring(F.lit(LETTERS), (_h(seed, table, column, salt) % len(LETTERS) + 1)
+                                          .cast("int"), 1)
+        v = F.format_string("%s%s-%03d-%s%s", letter("a"), letter("b"), (h % 1000).cast("int"),
+                            letter("c"), letter("d"))
+    elif "ASSURE" in column:
+        v = F.concat_ws(" ", _pick(FIRST_NAMES, h), _pick(LAST_NAMES, _h(seed, table, column, "2")))
+    elif column == "TYPE_VEHICULE":
+        v = (F.lit(1) + h % 5).cast("string")
+    elif "MNT" in column:
+        v = (h % 100000).cast("string")
+    else:
+        v = _pick(WORDS, h)
+    return v.alias(column)
+
+
+def synthesize(spark: SparkSession, table: str, columns, rows: int, seed: int = 1,
+               start: dt.date = dt.date(2020, 1, 1), end: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
+    """``rows`` generated rows of ``columns`` (all text), plus ``src_line``."""
+    base = spark.range(1, rows + 1)
+    return base.select(*[column_values(table, c, seed, start, end) for c in columns],
+                       F.col("id").alias("src_line"))

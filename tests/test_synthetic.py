@@ -1,0 +1,30 @@
+from starweave.operators.synthetic import synthesize
+from starweave.plans.estimates import synthesize_claim_extracts
+
+
+def test_values_follow_the_name_rules(spark):
+    cols = ["NUMESINI", "CODEGARA", "VILLE_SINISTRE", "INTERMEDIAIRE", "DATE_CLOTURE",
+            "IMMATRICULATION_ASSURE", "ASSURE", "TYPE_VEHICULE", "MNT_RESERVE", "MOTIF"]
+    rows = synthesize(spark, "t", cols, 500, seed=3).collect()
+    assert len(rows) == 500
+    for r in rows:
+        assert 100000 <= int(r.NUMESINI) <= 999999
+        assert 1000 <= int(r.CODEGARA) <= 9999
+        assert r.DATE_CLOTURE[:4].isdigit() and r.DATE_CLOTURE[4] == "-"
+        assert len(r.IMMATRICULATION_ASSURE) == 9 and r.IMMATRICULATION_ASSURE[2] == "-"
+        assert 1 <= int(r.TYPE_VEHICULE) <= 5
+        assert 0 <= int(r.MNT_RESERVE) <= 99999
+        assert " " in r.ASSURE and " " in r.INTERMEDIAIRE
+
+
+def test_same_seed_same_rows_regardless_of_partitioning(spark):
+    a = synthesize(spark, "t", ["CODEINTE", "ASSURE"], 300, seed=9).repartition(7)
+    b = synthesize(spark, "t", ["CODEINTE", "ASSURE"], 300, seed=9).coalesce(1)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_synthetic_extracts_are_sized_from_the_tables(spark, tiny):
+    out = synthesize_claim_extracts(spark, tiny)
+    for t in ("claim_closures", "claim_openings"):
+        n = spark.read.parquet(f"{tiny}/{t}.parquet").count()
+        assert out.where(f"table_name = '{t}'").count() == n + round(n / 4)
