@@ -21,7 +21,7 @@ from starweave.plans.common import SUM_TYPE, amount, day, text
 from starweave.plans.load import CLAIMS_STAR, STAGED_FACTS, load_star, resolved_columns, stage_claims
 from starweave.session import new_work_dir
 from starweave.sources.tables import EXTRACT_TABLES, layout_columns, table_path
-from starweave.sources.warehouse import ParquetWarehouse, path_exists
+from starweave.sources.warehouse import ParquetWarehouse
 
 BATCH_ID = "batch_id"
 
@@ -139,9 +139,12 @@ def dedupe_stream(spark: SparkSession, folder: str, out_dir: str, tables: Sequen
     """Keep each whole-row copy group's first arrival (src_mtime, then src_file,
     then src_line), however late later copies arrive.
 
-    The kept rows are the state: a row is written to ``staging`` only when no
-    earlier batch kept a copy of it.  Rows are identified by a SHA-256 of their
-    layout columns' JSON (nulls kept), and within a batch the earliest copy wins.
+    Rows are identified by a SHA-256 of their layout columns' JSON (nulls kept).
+    A streaming aggregation keeps the earliest arrival per copy group in the
+    checkpoint's state store, so each micro-batch costs time in proportion to
+    its own rows, and copies inside a batch combine before the shuffle.  Every
+    batch appends the groups it touched to ``staging``; a group's earliest
+    logged arrival is its kept row.
     """
     layouts = {t: layout_columns(spark.read.parquet(table_path(folder, t))) if globs is None
                else layout_columns(spark.read.option("pathGlobFilter", globs[t]).parquet(folder))
@@ -152,22 +155,20 @@ def dedupe_stream(spark: SparkSession, folder: str, out_dir: str, tables: Sequen
         key = F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in layouts[t]]),
                                {"ignoreNullFields": "false"}), 256)
         streams.append(s.select(F.lit(t).alias("table_name"), key.alias("row_key"),
-                                "src_mtime", "src_file", "src_line"))
-    stream = reduce(DataFrame.unionByName, streams)
+                                F.struct("src_mtime", "src_file", "src_line").alias("arrival")))
+    firsts = (reduce(DataFrame.unionByName, streams)
+              .groupBy("table_name", "row_key").agg(F.min("arrival").alias("arrival")))
     staging = f"{out_dir}/staging"
+    run_until_caught_up(firsts, lambda df, bid: write_batch(df, staging, bid), f"{out_dir}/checkpoint",
+                        "update")
+    return kept_rows(spark, staging)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        first = (batch.groupBy("table_name", "row_key")
-                      .agg(F.min(F.struct("src_mtime", "src_file", "src_line")).alias("f"))
-                      .select("table_name", "row_key", "f.*"))
-        if path_exists(spark, staging):
-            seen = spark.read.parquet(staging).where(F.col(BATCH_ID) != batch_id) \
-                .select("table_name", "row_key")
-            first = first.join(seen, ["table_name", "row_key"], "left_anti")
-        write_batch(first, staging, batch_id)
 
-    run_until_caught_up(stream, handle, f"{out_dir}/checkpoint")
-    return spark.read.parquet(staging).select("table_name", "src_file", "src_line")
+def kept_rows(spark: SparkSession, staging: str) -> DataFrame:
+    """The kept row of every copy group logged in ``staging``."""
+    log = spark.read.parquet(staging)
+    return (log.groupBy("table_name", "row_key").agg(F.min("arrival").alias("arrival"))
+               .select("table_name", "arrival.src_file", "arrival.src_line"))
 
 
 def stream_dedupe_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
