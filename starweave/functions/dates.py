@@ -15,15 +15,24 @@ DATE_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "M/d/yyyy", "d/M/yyyy")
 # Name of each accepted format in quality reports, in the same order.
 FORMAT_CLASSES = ("iso_date", "iso_datetime", "month_first", "day_first")
 
+# The digit shape of each accepted format; a parse is only attempted on text of
+# that shape, which keeps failed attempts (costly inside the parser) rare.
+FORMAT_SHAPES = {
+    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+    "yyyy-MM-dd HH:mm:ss": r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$",
+    "M/d/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
+    "d/M/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
+}
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def _parse_with(c: Column, fmt: str) -> Column:
-    if "H" in fmt:
-        return F.to_date(F.try_to_timestamp(c, F.lit(fmt)))
-    return F.try_to_date(c, fmt)
+    parsed = F.to_date(F.try_to_timestamp(c, F.lit(fmt))) if "H" in fmt else F.try_to_date(c, fmt)
+    shape = FORMAT_SHAPES.get(fmt)
+    return F.when(c.rlike(shape), parsed) if shape else parsed
 
 
 def parse_date(c, formats=DATE_FORMATS) -> Column:

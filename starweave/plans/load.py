@@ -115,19 +115,22 @@ def _amount_columns(star: StarSpec) -> list[str]:
 
 
 def stage_load(staged: DataFrame, warehouse: ParquetWarehouse, load_id: str, star: StarSpec = CLAIMS_STAR,
-               tables: Sequence[str] = EXTRACT_TABLES) -> dict[str, int]:
+               tables: Sequence[str] = EXTRACT_TABLES, count_bad_dates: bool = False) -> dict[str, int]:
     """Store the staged rows under ``load_id`` (step 1) and return the load
-    report's input counts, observed while writing."""
+    report's input counts, observed while writing; ``count_bad_dates`` adds the
+    count of present dates no accepted format reads."""
     obs = Observation(f"staging-{load_id}")
     metrics = [F.count(F.lit(1)).alias("rows_read")]
     metrics += [F.count_if(F.col("table_name") == F.lit(t)).alias(f"rows_read_{t}") for t in tables]
     malformed = F.lit(0)
     for c in _amount_columns(star):
         malformed = malformed + amount_malformed(F.col(c)).cast("int")
-    bad_dates = F.lit(0)
-    for c in _date_columns(star):
-        bad_dates = bad_dates + (~strict_date_ok(F.col(c))).cast("int")
-    metrics += [F.sum(malformed).alias("malformed_amounts"), F.sum(bad_dates).alias("malformed_dates")]
+    metrics.append(F.sum(malformed).alias("malformed_amounts"))
+    if count_bad_dates:
+        bad_dates = F.lit(0)
+        for c in _date_columns(star):
+            bad_dates = bad_dates + (~strict_date_ok(F.col(c))).cast("int")
+        metrics.append(F.sum(bad_dates).alias("malformed_dates"))
     observed = staged.observe(obs, *metrics)
     warehouse.replace_partition(observed, STAGING, LOAD_ID, load_id)
     return {k: int(v or 0) for k, v in obs.get.items()}
@@ -205,7 +208,7 @@ def load_star(staged: DataFrame, warehouse: ParquetWarehouse, load_id: str,
     date or amount is malformed.  ``conflict_key`` (fact columns) skips a fact
     whose key repeats an earlier row's or a stored fact's.
     """
-    report = stage_load(staged, warehouse, load_id, star, tables)
+    report = stage_load(staged, warehouse, load_id, star, tables, count_bad_dates=strict)
     if strict and (report["malformed_dates"] or report["malformed_amounts"]):
         raise MalformedInputError(
             f"load {load_id}: {report['malformed_dates']} malformed dates and "
