@@ -53,3 +53,38 @@ def test_fuzzy_names_group_slips_but_not_strangers(spark):
     keys = {r.ASSURE: r.k for r in df.select("ASSURE", parties.name_key(F.col("ASSURE")).alias("k")).collect()}
     assert len({keys[n] for n in names[:4]}) == 1
     assert keys["Marie Curie"] == "marie curie"
+
+
+MARKERS = {"", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+           "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"}
+
+
+def test_party_linking_matches_union_find_over_the_tables(spark, tiny):
+    import re
+    edges, nodes = [], set()
+    for table, (claim, policy, plates) in parties.PARTY_SOURCES.items():
+        for r in spark.read.parquet(f"{tiny}/{table}.parquet").select(claim, policy, *plates).collect():
+            row_nodes = []
+            for kind, v in (("C:", r[0]), ("P:", r[1])):
+                if v is not None and v not in MARKERS and v.replace(" ", "") != "":
+                    row_nodes.append(kind + v)
+            for v in r[2:]:
+                if v is not None and v not in MARKERS:
+                    token = re.sub(r"[^A-Za-z0-9]", "", v).upper()
+                    if token:
+                        row_nodes.append("V:" + token)
+            nodes.update(row_nodes)
+            edges += [(row_nodes[0], n) for n in row_nodes[1:]]
+    label = brute_force(edges, sorted(nodes))
+    members = {}
+    for n, comp in label.items():
+        members.setdefault(comp, []).append(n)
+    expected = {}
+    for comp, ns in members.items():
+        claims = sorted(n[2:] for n in ns if n.startswith("C:"))
+        for c in claims:
+            expected[c] = (claims[0], len(claims), sum(n.startswith("P:") for n in ns),
+                           sum(n.startswith("V:") for n in ns))
+    got = {r.claim_no: (r.party, r.party_claims, r.party_policies, r.party_plates)
+           for r in parties.link_insured_parties(spark, tiny).collect()}
+    assert got == expected
