@@ -47,3 +47,33 @@ def test_ids_do_not_depend_on_partitioning(spark, tiny):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_single_dimension_path_equals_the_batched_path(spark, tiny):
+    from starweave.functions.dates import parse_date
+    from starweave.operators.dimensions import (build_dimension, build_dimensions, candidate_members,
+                                                distinct_dates)
+    from starweave.plans.star_jobs import claims_staged
+    staged = claims_staged(spark, tiny)
+    for spec in (claims.DIM_INTERMEDIAIRE, claims.DIM_ASSURE, claims.DIM_LIEU_SURV):
+        one = build_dimension(candidate_members(staged, spec), spec)
+        many = build_dimensions(staged, [spec])[spec.table]
+        assert sorted(map(repr, one.collect())) == sorted(map(repr, many.collect()))
+    roles = list(claims.FAIT_SINISTRE.date_roles.values())
+    parsed = staged.select("src_file", "src_line", *[parse_date(c).alias(c) for c in roles])
+    one = build_dimension(distinct_dates(parsed, roles), claims.DIM_DATE)
+    many = build_dimensions(parsed, [claims.DIM_DATE], roles)["dim_date"]
+    assert sorted(map(repr, one.collect())) == sorted(map(repr, many.collect()))
+
+
+def test_lookup_key_resolves_or_falls_back_to_unknown(spark):
+    from starweave.operators.facts import lookup_key
+    spec = claims.DIM_ASSURE
+    dim = spark.createDataFrame([(1, "UNKNOWN", "UNK"), (2, "Ana", "AA-1"), (3, "Bo", "BB-2")], spec.schema())
+    # Made-up fact rows for the test.
+    facts = spark.createDataFrame([("f", 1, "Ana", "AA-1"), ("f", 2, "Ana", None), ("f", 3, "Zed", "ZZ"),
+                                   ("f", 4, "Bo", "BB-2")],
+                                  "src_file string, src_line long, ASSURE string, IMMATRICULATION_ASSURE string")
+    for limit in (10, 0):
+        got = {r.src_line: r.fk for r in lookup_key(facts, dim, spec, "fk", 1, broadcast_rows=limit).collect()}
+        assert got == {1: 2, 2: 1, 3: 1, 4: 3}
