@@ -9,7 +9,9 @@ no cap on component size or degree, and no pairs are ever generated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starweave.session import materialize
@@ -30,18 +32,19 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
                  .unionByName(edges.select(F.col(dst).alias("node")))
                  .where(F.col("node").isNotNull()).distinct())
     labels = materialize(nodes.select("node", F.col("node").alias("label")), "component-labels")
-    for _ in range(MAX_ROUNDS):
+    for round_no in range(MAX_ROUNDS):
         nearest = (both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b")
                        .groupBy("a").agg(F.min("nl").alias("nl")))
         step = (labels.join(nearest, labels["node"] == nearest["a"], "left")
-                      .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
+                      .select("node", F.col("label").alias("old"),
+                              F.least("label", F.coalesce("nl", "label")).alias("label")))
         jumped = (step.join(step.select(F.col("node").alias("l"), F.col("label").alias("ll")),
                             step["label"] == F.col("l"), "left")
-                      .select("node", F.least("label", F.coalesce("ll", "label")).alias("label")))
-        jumped = materialize(jumped, "component-labels")
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                         .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if not changed:
+                      .select("node", "old", F.least("label", F.coalesce("ll", "label")).alias("label")))
+        # The number of changed labels is counted while the round is written.
+        progress = Observation(f"component-round-{uuid.uuid4().hex}")
+        jumped = jumped.observe(progress, F.count_if(F.col("label") != F.col("old")).alias("changed"))
+        labels = materialize(jumped.select("node", "label"), "component-labels")
+        if not progress.get["changed"]:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
+    raise RuntimeError(f"connected components did not converge in {round_no + 1} rounds")
