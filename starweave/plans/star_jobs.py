@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starweave.functions.dates import parse_date, utc_instant
 from starweave.operators.dimensions import build_dimensions, to_long
-from starweave.operators.facts import DEFAULT_BROADCAST_ROWS
+from starweave.operators.facts import DEFAULT_BROADCAST_ROWS, should_broadcast
 from starweave.plans import claims
 from starweave.plans.common import SUM_TYPE
 from starweave.plans.load import (CLAIMS_STAR, LoadResult, claims_staged, load_star,
@@ -103,14 +103,21 @@ def paid_by_year_and_coverage(spark: SparkSession, tables_dir: str) -> DataFrame
     return star_paid_by_year_and_coverage(result.warehouse, result.stats)
 
 
+def _small(dims, table: str, stats=None) -> bool:
+    """Whether a dimension's counted size allows broadcasting it."""
+    if stats is not None:
+        return stats[table]["members"] <= DEFAULT_BROADCAST_ROWS
+    return should_broadcast(dims[table], DEFAULT_BROADCAST_ROWS)
+
+
 def star_paid_by_year_and_coverage(warehouse: ParquetWarehouse, stats=None) -> DataFrame:
     facts = warehouse.read(CLAIMS_STAR.fact.table)
     dims = read_dimensions(warehouse)
     dates = dims["dim_date"].select(F.col("date_id").alias("fk_date_survenance"), "annee")
     cover = dims["dim_garantie"].select(F.col("id").alias("fk_garantie"), "code_garantie")
-    if stats is None or stats["dim_date"]["members"] <= DEFAULT_BROADCAST_ROWS:
+    if _small(dims, "dim_date", stats):
         dates = F.broadcast(dates)
-    if stats is None or stats["dim_garantie"]["members"] <= DEFAULT_BROADCAST_ROWS:
+    if _small(dims, "dim_garantie", stats):
         cover = F.broadcast(cover)
     return (facts.join(dates, "fk_date_survenance").join(cover, "fk_garantie")
                  .groupBy("annee", "code_garantie")
@@ -170,7 +177,7 @@ def integrity_checks(warehouse: ParquetWarehouse, stats=None) -> DataFrame:
     for fk, spec in roles.items():
         ids = dims[spec.table].groupBy(spec.id_col).agg(F.count(F.lit(1)).alias(f"_{fk}_n")) \
             .withColumnRenamed(spec.id_col, f"_{fk}_id")
-        if stats is None or stats[spec.table]["members"] <= DEFAULT_BROADCAST_ROWS:
+        if _small(dims, spec.table, stats):
             ids = F.broadcast(ids)
         checked = checked.join(ids, checked[fk] == ids[f"_{fk}_id"], "left")
     fact_checks = checked.agg(*[
