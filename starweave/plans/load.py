@@ -201,12 +201,14 @@ def load_star(staged: DataFrame, warehouse: ParquetWarehouse, load_id: str,
               star: StarSpec = CLAIMS_STAR, conflict_key: Sequence[str] | None = None,
               strict: bool = False, tables: Sequence[str] = EXTRACT_TABLES,
               broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
-              lineage: Sequence[str] = LINEAGE) -> LoadResult:
+              lineage: Sequence[str] = LINEAGE, order_by: Sequence[str] | None = None) -> LoadResult:
     """Full or incremental load of staged rows into ``warehouse`` under ``load_id``.
 
     ``strict`` fails the load, before any member or fact is written, when a present
     date or amount is malformed.  ``conflict_key`` (fact columns) skips a fact
-    whose key repeats an earlier row's or a stored fact's.
+    whose key repeats an earlier row's or a stored fact's.  ``order_by``
+    (default: the lineage) decides which row is a key's first: it supplies a
+    new member's attributes.
     """
     report = stage_load(staged, warehouse, load_id, star, tables, count_bad_dates=strict)
     if strict and (report["malformed_dates"] or report["malformed_amounts"]):
@@ -214,7 +216,7 @@ def load_star(staged: DataFrame, warehouse: ParquetWarehouse, load_id: str,
             f"load {load_id}: {report['malformed_dates']} malformed dates and "
             f"{report['malformed_amounts']} malformed amounts; no fact written")
     staged = warehouse.read_partition(STAGING, LOAD_ID, load_id).drop(LOAD_ID)
-    stats = load_members(staged, warehouse, star, order_by=lineage)
+    stats = load_members(staged, warehouse, star, order_by=order_by or lineage)
     for table, st in stats.items():
         report[f"added_{table}"] = st["added"]
         report[f"members_{table}"] = st["members"]

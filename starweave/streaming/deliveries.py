@@ -25,6 +25,11 @@ from starweave.sources.warehouse import ParquetWarehouse
 
 BATCH_ID = "batch_id"
 
+# Row lineage kept by the streaming load, and the arrival order that decides a
+# new member's first row.
+ARRIVAL_LINEAGE = ("src_file", "src_line", "src_mtime")
+ARRIVAL_ORDER = ("src_mtime", "src_file", "src_line")
+
 
 def extract_stream(spark: SparkSession, folder: str, table: str, glob: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
@@ -185,11 +190,12 @@ def load_stream(spark: SparkSession, folder: str, out_dir: str, tables: Sequence
     loaded fact with its members' business keys."""
     extracts = {t: extract_stream(spark, folder, t, (globs or {}).get(t), max_files_per_trigger)
                 for t in tables}
-    stream = stage_claims(extracts)
+    stream = stage_claims(extracts, lineage=ARRIVAL_LINEAGE)
     warehouse = ParquetWarehouse(spark, f"{out_dir}/warehouse")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        load_star(batch, warehouse, f"stream-{batch_id:010d}")
+        load_star(batch, warehouse, f"stream-{batch_id:010d}", lineage=ARRIVAL_LINEAGE,
+                  order_by=ARRIVAL_ORDER)
 
     run_until_caught_up(stream, handle, f"{out_dir}/checkpoint")
     return warehouse.read(STAGED_FACTS).select(*resolved_columns(CLAIMS_STAR))
