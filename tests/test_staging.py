@@ -25,3 +25,13 @@ def test_stage_rows_nullifies_markers_and_keeps_lineage(spark):
     b = spark.createDataFrame([("f2", 7, "y")], "src_file string, src_line long, A string")
     rows = stage_rows({"a": a, "b": b}, ["A", "B"]).orderBy("src_file").collect()
     assert [tuple(r) for r in rows] == [("f1", 1, None, "x", "a"), ("f2", 7, "y", None, "b")]
+
+
+def test_same_multiset_counts_repeats_and_nulls(spark):
+    from starweave.operators.sets import same_multiset
+    a = spark.createDataFrame([("x", None), ("x", None), ("y", "1")], "p string, q string")
+    b = spark.createDataFrame([("y", "1"), ("x", None), ("x", None)], "p string, q string")
+    c = spark.createDataFrame([("y", "1"), ("x", None)], "p string, q string")
+    assert same_multiset(a, b)
+    assert not same_multiset(a, c)
+    assert not same_multiset(c, a)
