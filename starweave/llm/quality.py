@@ -9,6 +9,7 @@ into one Spark column expression, so scoring runs inside a scan without Python.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -52,10 +53,10 @@ class Rule:
     conditions: tuple[tuple[str, bool, float], ...]
     weight: float = 0.0
 
-    def holds(self) -> Column:
+    def holds(self, statistic: Callable[[str], Column] = F.col) -> Column:
         holds = F.lit(True)
         for name, above, threshold in self.conditions:
-            holds = holds & ((F.col(name) > threshold) if above else (F.col(name) <= threshold))
+            holds = holds & ((statistic(name) > threshold) if above else (statistic(name) <= threshold))
         return holds
 
 
@@ -64,12 +65,21 @@ class RuleModel:
     rules: tuple[Rule, ...]
     intercept: float
 
-    def score(self) -> Column:
-        """Probability of label 1 from columns named after the statistics."""
-        total = F.lit(self.intercept)
-        for rule in self.rules:
-            total = total + F.when(rule.holds(), F.lit(rule.weight)).otherwise(F.lit(0.0))
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(-total))
+    def score(self, text: Column) -> Column:
+        """Probability of label 1 for a text.
+
+        The statistics are bound to one struct that all rules read.  As plain
+        columns they would be copied into every rule, and be counted that often,
+        as soon as a filter on the score moves down to the scan.
+        """
+        def weighed(row: Column) -> Column:
+            total = F.lit(self.intercept)
+            for rule in self.rules:
+                total = total + F.when(rule.holds(row.getField), F.lit(rule.weight)).otherwise(F.lit(0.0))
+            return F.lit(1.0) / (F.lit(1.0) + F.exp(-total))
+
+        row = F.struct(*[c.alias(n) for n, c in text_statistics(text).items()])
+        return F.get(F.transform(F.array(row), weighed), F.lit(0))
 
 
 def _paths(node, names: list[str], conditions: tuple = ()):
@@ -126,8 +136,5 @@ def score_quality(docs: DataFrame, model: RuleModel, text_col: str = "text") ->
     Every text gets a score, null and empty ones too.  Repeated rows stay, and an
     input column named ``score`` is replaced.
     """
-    names = {c: f"_in_{i}" for i, c in enumerate(docs.columns)}
-    statistics = text_statistics(F.col(names[text_col]))
-    kept = [c for c in docs.columns if c != "score"]
-    return (docs.toDF(*names.values()).withColumns(statistics).withColumn("score", model.score())
-                .select(*[F.col(names[c]).alias(c) for c in kept], "score"))
+    kept = [F.col(f"`{c}`") for c in docs.columns if c != "score"]
+    return docs.select(*kept, model.score(F.col(f"`{text_col}`")).alias("score"))
