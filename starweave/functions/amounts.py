@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 AMOUNT_TYPE = "decimal(18,2)"
 
 
@@ -24,9 +24,10 @@ def parse_amount(c, dtype: str = AMOUNT_TYPE) -> Column:
 
 
 def amount_malformed(c) -> Column:
-    """True for a present (non-null) value that is not a well-formed amount.
+    """True for a present (non-null) value that is not a well-formed amount or has
+    more digits than the amount type holds.
 
     Apply it after markers are made null, so markers are missing, not malformed.
     """
     c = _col(c)
-    return F.coalesce(~c.rlike(AMOUNT_PATTERN), F.lit(False))
+    return c.isNotNull() & parse_amount(c).isNull()

@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from starweave.session import materialize
 
-MAX_ROUNDS = 1000
-
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) for every node of ``edges``; a component is named by
@@ -32,7 +30,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
                  .unionByName(edges.select(F.col(dst).alias("node")))
                  .where(F.col("node").isNotNull()).distinct())
     labels = materialize(nodes.select("node", F.col("node").alias("label")), "component-labels")
-    for round_no in range(MAX_ROUNDS):
+    while True:
         nearest = (both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b")
                        .groupBy("a").agg(F.min("nl").alias("nl")))
         step = (labels.join(nearest, labels["node"] == nearest["a"], "left")
@@ -47,4 +45,3 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         labels = materialize(jumped.select("node", "label"), "component-labels")
         if not progress.get["changed"]:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {round_no + 1} rounds")

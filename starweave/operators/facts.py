@@ -19,7 +19,8 @@ from starweave.functions.amounts import AMOUNT_TYPE, parse_amount
 from starweave.functions.dates import parse_date
 
 DEFAULT_BROADCAST_ROWS = 1_000_000
-NULL_KEY_SPREAD = 4096
+# Values that rows with a missing key are spread over; as days they are still dates.
+NULL_KEY_SPREAD = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -162,14 +163,14 @@ def build_fact(staged: DataFrame, dims: Mapping[str, DataFrame], spec: FactSpec,
     for fk, src in spec.date_roles.items():
         keep_keys = {name: (col, date_sentinel) for name, col in carry.get(fk, [])}
         facts = lookup(facts, dim_date, [parse_date(F.col(src))], [date_spec.key], date_spec.id_col,
-                       fk, date_unknown, bc_dates, carry=keep_keys)
+                       fk, date_unknown, bc_dates, spread_by=keep, carry=keep_keys)
     for fk, dspec in spec.dimension_roles.items():
         dim = dims[dspec.table]
         unk = unknown_of(dspec.table, dim, {k: dspec.unknown[k] for k in dspec.keys}, dspec.id_col)
         fact_keys = [F.nullif(F.col(dspec.sources[k]), F.lit("")) for k in dspec.keys]
         keep_keys = {name: (col, dspec.unknown[col]) for name, col in carry.get(fk, [])}
         facts = lookup(facts, dim, fact_keys, list(dspec.keys), dspec.id_col, fk, unk,
-                       small(dspec.table, dim), carry=keep_keys)
+                       small(dspec.table, dim), spread_by=keep, carry=keep_keys)
     carried = [name for pairs in carry.values() for name, _ in pairs]
     return facts.select(
         *keep, *spec.foreign_keys, *carried,

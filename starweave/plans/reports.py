@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starweave.plans.common import SUM_TYPE, amount, day, month_start, text, total
-from starweave.sources.tables import read_table
+from starweave.sources.tables import layout_columns, read_table
 
 AS_OF = "2025-12-28"
 LAST_DEVELOPMENT_YEAR = 2025
@@ -400,3 +400,59 @@ def chain_ladder_reserves(spark: SparkSession, tables_dir: str,
                         F.col("cumulative_paid").cast("double").alias("latest_paid"),
                         (F.col("cumulative_paid").cast("double") * factor).alias("ultimate"))
     return out.withColumn("reserve", F.col("ultimate") - F.col("latest_paid"))
+
+
+def monthly_claim_inventory(spark: SparkSession, tables_dir: str, first_month: str = "2019-01-01",
+                            last_month: str = "2025-12-01") -> DataFrame:
+    """Claims opened, closed and reopened per month, and claims open at its end.
+
+    A claim changes between open and closed only in months with an event of its
+    own, so the inventory is the running total of these changes.
+    """
+    events = []
+    for table, claim, column, kind in (("claim_openings", "SINISTRE", "DATE_CREATION_OUVERTURE", "opening"),
+                                       ("claim_closures", "NUMESINI", "DATE_CLOTURE", "closing"),
+                                       ("claim_reopenings", "NUMESINI", "DATE_REOUVERTURE", "reopening")):
+        dates = read_table(spark, tables_dir, table).select(text(claim).alias("claim"), day(column).alias("on"))
+        dates = dates.where("claim IS NOT NULL AND on IS NOT NULL")
+        if kind == "opening":
+            dates = dates.groupBy("claim").agg(F.min("on").alias("on"))
+        events.append(dates.withColumn("kind", F.lit(kind)))
+    latest = [F.max(F.when(F.col("kind") == k, F.col("on"))).alias(k) for k in ("opening", "closing", "reopening")]
+    months = (events[0].unionByName(events[1]).unionByName(events[2])
+              .groupBy("claim", month_start(F.col("on")).alias("month")).agg(*latest))
+    claim = Window.partitionBy("claim")
+    history = claim.orderBy("month")
+    so_far = lambda kind: F.max(kind).over(history)
+    is_open = so_far("opening").isNotNull() & (so_far("closing").isNull()
+                                               | F.coalesce(so_far("reopening") > so_far("closing"), F.lit(False)))
+    changes = (months.withColumn("_claim_opening", F.max("opening").over(claim)).where("_claim_opening IS NOT NULL")
+                     .withColumn("_open", is_open.cast("int"))
+                     .withColumn("_change", F.col("_open") - F.coalesce(F.lag("_open").over(history), F.lit(0))))
+    by_month = changes.groupBy("month").agg(F.count("opening").alias("opened"), F.count("closing").alias("closed"),
+                                            F.count("reopening").alias("reopened"), F.sum("_change").alias("_change"))
+    calendar = spark.range(1).select(F.explode(F.sequence(
+        F.lit(first_month).cast("date"), F.lit(last_month).cast("date"), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    # One row per month from here on.
+    running = F.sum(F.coalesce("_change", F.lit(0))).over(Window.orderBy("month"))
+    return (by_month.join(calendar, "month", "full").withColumn("open_at_end", running)
+                    .where(F.col("month").between(first_month, last_month))
+                    .select("month", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("opened", "closed", "reopened")],
+                            F.col("open_at_end").cast("long").alias("open_at_end")))
+
+
+def suspected_double_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments of one amount for one claim and coverage that occur more than once,
+    whole-row copies of a payment not counted."""
+    p = read_table(spark, tables_dir, "claim_payments")
+    paid = amount("MNT_REGLEMENT")
+    rows = (p.where((paid > 0) & text("SINISTRE").isNotNull() & text("CODEGARA").isNotNull()
+                    & ~F.coalesce(F.col("STATUT_REG").isin("REJETE", "ANNULE"), F.lit(False)))
+             .select(*layout_columns(p)).distinct())
+    return (rows.groupBy("SINISTRE", "CODEGARA", paid.alias("amount"))
+                .agg(F.count(F.lit(1)).alias("payments"), F.min(day("DATESAIS")).alias("first_entered"),
+                     F.max(day("DATESAIS")).alias("last_entered"))
+                .where("payments > 1")
+                .select("SINISTRE", "CODEGARA", "amount", "payments",
+                        (F.col("amount") * (F.col("payments") - 1)).cast(SUM_TYPE).alias("excess"),
+                        "first_entered", "last_entered"))

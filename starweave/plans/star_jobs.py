@@ -103,6 +103,17 @@ def paid_by_year_and_coverage(spark: SparkSession, tables_dir: str) -> DataFrame
     return star_paid_by_year_and_coverage(result.warehouse, result.stats)
 
 
+def broker_loss_ratio_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid against reserve per broker and occurrence year, from the loaded facts
+    and the business keys of their members."""
+    facts = resolved_load(full_load(spark, tables_dir))
+    reserve, paid = (F.sum(c).cast(SUM_TYPE) for c in ("montant_reserve", "montant_reglement"))
+    return (facts.groupBy("code_intermediaire", F.year("date_survenance").alias("annee"))
+                 .agg(F.count(F.lit(1)).alias("lines"), reserve.alias("reserve"), paid.alias("paid"))
+                 .withColumn("paid_ratio", F.when(F.col("reserve") != 0, F.col("paid").cast("double")
+                                                  / F.col("reserve").cast("double"))))
+
+
 def _small(dims, table: str, stats=None) -> bool:
     """Whether a dimension's counted size allows broadcasting it."""
     if stats is not None:
@@ -292,11 +303,10 @@ def load_claims_skip_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_claims_flat_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flat-file load of the closures extract: only true nulls are missing, and a
-    malformed date or amount fails the job before any fact is written."""
-    closures = read_extracts(spark, tables_dir, ["claim_closures"])
-    staged = stage_claims(closures, markers=())
-    result = load_star(staged, _fresh_warehouse(spark), "flat-1", strict=True,
-                       tables=["claim_closures"])
+    """Load of one flat file of closed claims: missing-value markers are real keys,
+    and a malformed date or amount fails the job before any fact is written."""
+    tables = ["claims_flat_file"]
+    staged = stage_claims(read_extracts(spark, tables_dir, tables), markers=())
+    result = load_star(staged, _fresh_warehouse(spark), "flat-1", strict=True, tables=tables)
     return resolved_load(result)
 

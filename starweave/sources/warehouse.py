@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+TEXT_PARTITIONS = ("load_id",)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -35,14 +38,18 @@ class ParquetWarehouse:
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """The stored table, or an empty one with ``schema`` when it does not exist."""
         if self.exists(name):
-            return self.spark.read.parquet(self.path(name))
+            stored = self.spark.read.parquet(self.path(name))
+            # Spark guesses a type for the names of partition folders; "01" is not 1.
+            typed = T.StructType([T.StructField(f.name, T.StringType()) if f.name in TEXT_PARTITIONS else f
+                                  for f in stored.schema])
+            return stored if typed == stored.schema else self.spark.read.schema(typed).parquet(self.path(name))
         if schema is None:
             raise FileNotFoundError(self.path(name))
         return self.spark.createDataFrame([], schema)
 
     def read_partition(self, name: str, column: str, value: str) -> DataFrame:
-        """Rows of one partition; the filter prunes the other partition folders."""
-        return self.spark.read.parquet(self.path(name)).where(F.col(column) == F.lit(value))
+        """Rows of one partition, read from its own folder."""
+        return self.spark.read.parquet(f"{self.path(name)}/{column}={value}").withColumn(column, F.lit(value))
 
     def append(self, df: DataFrame, name: str) -> None:
         df.write.mode("append").parquet(self.path(name))

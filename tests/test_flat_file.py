@@ -2,6 +2,7 @@ import tempfile
 
 import pytest
 
+from starweave.functions.amounts import amount_malformed, parse_amount
 from starweave.plans.load import MalformedInputError, load_star, resolved_load, stage_claims
 from starweave.plans.star_jobs import load_claims_flat_file
 from starweave.sources.warehouse import ParquetWarehouse, path_exists
@@ -43,6 +44,32 @@ def test_malformed_flat_file_fails_before_any_member_or_fact(spark):
     assert not path_exists(spark, wh.path("dim_police"))
 
 
-def test_given_closures_hold_malformed_values(spark, tiny):
-    with pytest.raises(MalformedInputError):
-        load_claims_flat_file(spark, tiny)
+def test_loads_the_stored_flat_file(spark, tiny):
+    rows = load_claims_flat_file(spark, tiny)
+    assert rows.count() == spark.read.parquet(f"{tiny}/claims_flat_file.parquet").count()
+    assert rows.where("code_intermediaire IS NULL OR date_survenance IS NULL").isEmpty()
+
+
+def test_amounts_with_a_line_break_or_too_many_digits_are_malformed(spark):
+    values = [("12",), ("12\n",), ("1" * 17,), (None,), ("12345678901234.5",)]
+    rows = spark.createDataFrame(values, "v string").select(amount_malformed("v"), parse_amount("v").isNull()).collect()
+    assert [tuple(r) for r in rows] == [(False, False), (True, True), (True, True), (False, True), (False, False)]
+
+
+def test_large_dimensions_resolve_rows_with_any_lineage(spark):
+    # A made-up closure row whose lineage is a workbook cell range, not a file line.
+    rows = [("1", "x", None, "2023-01-05", "0", "r", "1", "A", "Ana", "AB", "2023-01-01", None, "u", "G", "1", "2",
+             "m", "f.csv", 1)]
+    staged = stage_claims({"claim_closures": closures(spark, rows)})
+    staged = staged.withColumnsRenamed({"src_file": "book", "src_line": "row_no"})
+    wh = ParquetWarehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    result = load_star(staged, wh, "01", broadcast_rows=0, lineage=("book", "row_no"))
+    assert [r.numero_police for r in resolved_load(result).collect()] == ["UNKNOWN"]
+
+
+def test_load_ids_are_texts(spark):
+    wh = ParquetWarehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    for load_id, n in (("1", 1), ("01", 5)):
+        wh.replace_partition(spark.range(n), "t", "load_id", load_id)
+    assert wh.read_partition("t", "load_id", "1").count() == 1
+    assert wh.read("t").where("load_id = '01'").count() == 5
