@@ -37,7 +37,7 @@ def text_statistics(text: Column) -> dict[str, Column]:
         "shouts": r"[!?]+",
         "stops": r"[.,;:]",
         "short_words": r"(?<!\S)\S{1,3}(?!\S)",
-        "long_words": r"\S{16,}",
+        "long_words": r"(?<!\S)\S{16}",
         "lines": r"\n",
     }
     counts = {name: F.regexp_count(text, F.lit(pattern)) / words for name, pattern in per_word.items()}
