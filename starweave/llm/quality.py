@@ -26,24 +26,32 @@ DEPTH = 3
 PENALTY = 0.002
 
 
-def text_statistics(text: Column) -> dict[str, Column]:
-    """Statistics of a whole text, all but the first per word; a null text counts as empty."""
+PER_WORD = {
+    "capitals": r"\p{Lu}{2,}",
+    "digits": r"\p{N}+",
+    "signs": r"[^\p{L}\p{N}\s.,;:'\"?!()-]+",
+    "shouts": r"[!?]+",
+    "stops": r"[.,;:]",
+    "short_words": r"(?<!\S)\S{1,3}(?!\S)",
+    "long_words": r"(?<!\S)\S{16}",
+    "lines": r"\n",
+}
+
+
+def text_counts(text: Column) -> dict[str, Column]:
+    """What is counted in a whole text; a null text counts as empty."""
     text = F.coalesce(text, F.lit(""))
-    words = F.greatest(F.regexp_count(text, F.lit(r"\S+")), F.lit(1)).cast("double")
-    per_word = {
-        "capitals": r"\p{Lu}{2,}",
-        "digits": r"\p{N}+",
-        "signs": r"[^\p{L}\p{N}\s.,;:'\"?!()-]+",
-        "shouts": r"[!?]+",
-        "stops": r"[.,;:]",
-        "short_words": r"(?<!\S)\S{1,3}(?!\S)",
-        "long_words": r"(?<!\S)\S{16}",
-        "lines": r"\n",
-    }
-    counts = {name: F.regexp_count(text, F.lit(pattern)) / words for name, pattern in per_word.items()}
-    tokens = F.split(text, " ")
-    return {"words": F.log1p(words), "letters": F.length(text) / words, **counts,
-            "variety": F.size(F.array_distinct(tokens)) / F.size(tokens)}
+    return {"words": F.regexp_count(text, F.lit(r"\S+")), "letters": F.length(text),
+            **{name: F.regexp_count(text, F.lit(pattern)) for name, pattern in PER_WORD.items()},
+            "blanks": F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))),
+            "variety": F.size(F.array_distinct(F.split(text, " ")))}
+
+
+def text_statistics(count: Callable[[str], Column] = F.col) -> dict[str, Column]:
+    """Statistics that rules may use, from the counts of a text."""
+    words = F.greatest(count("words"), F.lit(1)).cast("double")
+    return {"words": F.log1p(words), **{name: count(name) / words for name in ("letters", *PER_WORD)},
+            "variety": count("variety") / (count("blanks") + 1)}
 
 
 @dataclass(frozen=True)
@@ -68,17 +76,18 @@ class RuleModel:
     def score(self, text: Column) -> Column:
         """Probability of label 1 for a text.
 
-        The statistics are bound to one struct that all rules read.  As plain
-        columns they would be copied into every rule, and be counted that often,
-        as soon as a filter on the score moves down to the scan.
+        The counts are bound to one struct that all rules read.  As plain columns
+        they would be copied into every rule, and be made that often, as soon as a
+        filter on the score moves down to the scan.
         """
         def weighed(row: Column) -> Column:
+            statistics = text_statistics(row.getField)
             total = F.lit(self.intercept)
             for rule in self.rules:
-                total = total + F.when(rule.holds(row.getField), F.lit(rule.weight)).otherwise(F.lit(0.0))
+                total = total + F.when(rule.holds(statistics.__getitem__), F.lit(rule.weight)).otherwise(F.lit(0.0))
             return F.lit(1.0) / (F.lit(1.0) + F.exp(-total))
 
-        row = F.struct(*[c.alias(n) for n, c in text_statistics(text).items()])
+        row = F.struct(*[c.alias(n) for n, c in text_counts(text).items()])
         return F.get(F.transform(F.array(row), weighed), F.lit(0))
 
 
@@ -100,10 +109,12 @@ def fit_quality_rules(labelled: DataFrame, text_col: str = "text", label_col: st
     Rows without a label are left out.  With one label only, or no rows, the model
     is a constant: that label's share of the rows, smoothed by one.
     """
-    statistics = text_statistics(F.col(f"`{text_col}`"))
+    statistics = text_statistics()
     names = list(statistics)
     rows = materialize(labelled.where(F.col(label_col).isNotNull()).select(
-        F.col(label_col).cast("double").alias("label"), *[c.alias(n) for n, c in statistics.items()]), "quality-training")
+        F.col(label_col).cast("double").alias("label"),
+        *[c.alias(n) for n, c in text_counts(F.col(f"`{text_col}`")).items()]), "quality-counts")
+    rows = rows.select("label", *[c.alias(n) for n, c in statistics.items()])
     count, positive = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if positive in (0, count):
         return RuleModel((), _logit((positive + 1) / (count + 2)))
