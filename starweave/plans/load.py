@@ -88,12 +88,14 @@ def stage_claims(extracts: Mapping[str, DataFrame], star: StarSpec = CLAIMS_STAR
 
 
 def stage_records(records: DataFrame, star: StarSpec = CLAIMS_STAR,
-                  markers: Sequence[str] = MISSING_MARKERS, normalize: bool = True) -> DataFrame:
+                  markers: Sequence[str] = MISSING_MARKERS, normalize: bool = True,
+                  whole_path: bool = False) -> DataFrame:
     """Staged rows from parsed CSV records of any layout: each loaded column is
     taken by (normalized) header name, so layouts align without a shuffle.
-    Lineage is the file name and the record's position in it."""
+    Lineage is the file's name, or its whole path, and the record's position in it."""
     names = F.transform("header", normalize_header) if normalize else F.col("header")
-    keyed = records.select(F.element_at(F.split("path", "/"), -1).alias("src_file"),
+    file = F.col("path") if whole_path else F.element_at(F.split("path", "/"), -1)
+    keyed = records.select(file.alias("src_file"),
                            F.col("record_no").alias("src_line"), names.alias("_names"), "fields")
     markers = list(markers)
     cols = [present(field_by_name("_names", "fields", c), markers).alias(c) for c in star.loaded_columns]

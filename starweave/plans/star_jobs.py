@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,16 @@ from starweave.operators.dimensions import build_dimensions, to_long
 from starweave.operators.facts import DEFAULT_BROADCAST_ROWS, should_broadcast
 from starweave.plans import claims
 from starweave.plans.common import SUM_TYPE
+from starweave.plans.files import delivered_csv_files
 from starweave.plans.load import (CLAIMS_STAR, LoadResult, claims_staged, load_star,
-                                  read_dimensions, resolved_load, stage_claims)
+                                  read_dimensions, resolved_load, stage_claims, stage_records)
 from starweave.session import new_work_dir
+from starweave.sources.delimited import parse_csv_text
 from starweave.sources.tables import EXTRACT_TABLES, read_extracts
 from starweave.sources.warehouse import ParquetWarehouse
 
+log = logging.getLogger(__name__)
+
 # Deliveries that arrived before this instant (UTC) form the first batch of an
 # incremental load.
 BATCH_CUTOFF = "2023-01-01 00:00:00"
@@ -302,6 +307,18 @@ def load_claims_skip_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resolved_load(result)
 
 
+def load_delivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the CSV files of all delivery folders, whatever their layouts, into one
+    star; each fact keeps its file's path and its record number there."""
+    files = delivered_csv_files(spark, tables_dir).where(F.size(F.split("path", "/", -1)) == 3)
+    lineage = ("path", "record_no")
+    staged = stage_records(parse_csv_text(files), whole_path=True).withColumnsRenamed(
+        {"src_file": "path", "src_line": "record_no"})
+    result = load_star(staged, _fresh_warehouse(spark), "delivered-1", tables=[], lineage=lineage)
+    log.info("delivered files: %s", result.report)
+    return resolved_load(result)
+
+
 def load_claims_flat_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load of one flat file of closed claims: missing-value markers are real keys,
     and a malformed date or amount fails the job before any fact is written."""
