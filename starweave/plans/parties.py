@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starweave.functions.markers import present
 from starweave.functions.text import plate_token
 from starweave.operators.components import connected_components
+from starweave.session import materialize
 from starweave.sources.tables import read_table
 
 # Node kinds; the prefixes sort claims first, so a component's smallest node is
@@ -65,10 +66,6 @@ NAME_FOLD = {
     "û": "u", "ü": "u", "ý": "y", "ÿ": "y",
 }
 
-# Shortest name key for which one-character slips are matched.
-MIN_SLIP_LENGTH = 6
-
-
 def name_key(c: Column) -> Column:
     """Case, accent and spacing-insensitive key of a name."""
     folded = F.translate(F.lower(c), "".join(NAME_FOLD), "".join(NAME_FOLD.values()))
@@ -76,15 +73,43 @@ def name_key(c: Column) -> Column:
     return F.trim(F.regexp_replace(letters, r" +", " "))
 
 
+def spelling_groups(keys: DataFrame) -> DataFrame:
+    """Give each of the (name_key, rows) spellings a leading one: (name_key, match_group).
+
+    Two spellings are one slip apart when both become the same text by dropping
+    at most one letter, spaces aside.  Each round compares spellings through these
+    shortened texts, so no pairs are formed.  A spelling more frequent than all its
+    neighbours (ties: first in order) leads a group; neighbours whose best choice
+    it is join it.  The others try again among themselves.  Every member is thus
+    one slip from its leader, and groups do not chain from name to name.
+    """
+    compact = F.replace(F.col("name_key"), F.lit(" "), F.lit(""))
+    shortened = F.transform(F.sequence(F.lit(1), F.length(compact)),
+                            lambda i: F.concat(F.substring(compact, 1, i - 1), F.substring(compact, i + 1, 1 << 30)))
+    variants = F.filter(F.array_union(F.array(compact), shortened), lambda v: v != "")
+    left = materialize(keys.select(F.struct((-F.col("rows")).alias("rank"), "name_key").alias("spelling"),
+                                   F.explode(variants).alias("variant")), "spelling-variants")
+    grouped = []
+    while not left.isEmpty():
+        best = left.groupBy("variant").agg(F.min("spelling").alias("leader"))
+        choice = materialize(left.join(best, "variant").groupBy("spelling").agg(F.min("leader").alias("leader")),
+                             "spelling-leaders")
+        leaders = choice.where(F.col("spelling") == F.col("leader")).select("leader")
+        grouped.append(choice.join(leaders, "leader", "left_semi"))
+        left = materialize(left.join(grouped[-1], "spelling", "left_anti"), "spelling-variants")
+    if not grouped:
+        return keys.select("name_key", F.col("name_key").alias("match_group"))
+    return reduce(DataFrame.unionByName, grouped).select(F.col("spelling.name_key").alias("name_key"),
+                                                         F.col("leader.name_key").alias("match_group"))
+
+
 def match_insured_names_fuzzy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group insured names that differ only by case, spacing, accents or one
     typing slip (a letter missing, extra, wrong or two letters swapped).
 
-    Names sharing a key, or keys one deletion apart (both reduce to a common
-    one-deletion variant), are linked through a graph of keys and variants, so
-    no pairs of names are ever formed.  One row per distinct name text:
-    insured_name, name_key, match_group (smallest key of its group),
-    group_names (distinct names in the group), rows (rows with this name).
+    One row per distinct name text: insured_name, name_key, match_group (the key
+    of its group's leading spelling), group_names (distinct names in the group),
+    rows (rows with this name).  Names without any Latin letter or digit are left out.
     """
     names = reduce(DataFrame.unionByName, [
         read_table(spark, tables_dir, t).select(present(F.col("ASSURE")).alias("insured_name"))
@@ -93,21 +118,8 @@ def match_insured_names_fuzzy(spark: SparkSession, tables_dir: str) -> DataFrame
                   .groupBy("insured_name").agg(F.count(F.lit(1)).alias("rows"))
                   .withColumn("name_key", name_key(F.col("insured_name")))
                   .where(F.col("name_key") != F.lit("")))
-    keys = names.select("name_key").distinct()
-    compact = F.replace(F.col("name_key"), F.lit(" "), F.lit(""))
-    n = F.length(compact)
-    variants = F.transform(F.sequence(F.lit(1), n),
-                           lambda i: F.concat(F.lit("~"), F.substring(compact, 1, i - 1),
-                                              F.substring(compact, i + 1, 1 << 30)))
-    edges = (keys.select(F.col("name_key").alias("src"),
-                         F.explode(F.when(n >= MIN_SLIP_LENGTH,
-                                          F.array_union(F.array(F.concat(F.lit("~"), compact)), variants))
-                                   .otherwise(F.array(F.concat(F.lit("~"), compact)))).alias("dst")))
-    comp = connected_components(edges)
-    groups = comp.where(~F.col("node").startswith("~")).select(F.col("node").alias("name_key"),
-                                                               "component")
-    leaders = groups.groupBy("component").agg(F.min("name_key").alias("match_group"))
-    named = names.join(groups, "name_key").join(leaders, "component")
+    groups = spelling_groups(names.groupBy("name_key").agg(F.sum("rows").alias("rows")))
+    named = names.join(groups, "name_key")
     sizes = named.groupBy("match_group").agg(F.count(F.lit(1)).alias("group_names"))
     return named.join(sizes, "match_group").select("insured_name", "name_key", "match_group",
                                                    "group_names", "rows")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starweave.plans.common import SUM_TYPE, amount, day, month_start, text, total
+from starweave.session import materialize
 from starweave.sources.tables import layout_columns, read_table
 
 AS_OF = "2025-12-28"
@@ -376,12 +377,17 @@ def paid_development_triangle(spark: SparkSession, tables_dir: str,
 
 def chain_ladder_reserves(spark: SparkSession, tables_dir: str,
                           last_year: int = LAST_DEVELOPMENT_YEAR) -> DataFrame:
-    """Chain-ladder ultimate and outstanding reserve per occurrence year.
+    """Chain-ladder ultimate and outstanding reserve per occurrence year."""
+    triangle = materialize(paid_development_triangle(spark, tables_dir, last_year), "paid-triangle")
+    return chain_ladder(triangle, last_year)
 
-    The triangle is computed by Spark; its development factors (one per
-    development year, a bounded handful) are combined on the driver.
+
+def chain_ladder(tri: DataFrame, last_year: int) -> DataFrame:
+    """Carry each occurrence year of a cumulative triangle to its ultimate value.
+
+    The development factors (one per development year, a bounded handful) are
+    combined on the driver.
     """
-    tri = paid_development_triangle(spark, tables_dir, last_year)
     nxt = tri.select("occ_year", (F.col("dev_year") - 1).alias("dev_year"),
                      F.col("cumulative_paid").alias("next_paid"))
     pairs = tri.join(nxt, ["occ_year", "dev_year"])

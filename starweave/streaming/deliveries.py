@@ -19,11 +19,13 @@ from starweave.functions.amounts import amount_malformed
 from starweave.functions.markers import present
 from starweave.plans.common import SUM_TYPE, amount, day, text
 from starweave.plans.load import CLAIMS_STAR, STAGED_FACTS, load_star, resolved_columns, stage_claims
-from starweave.session import new_work_dir
+from starweave.session import materialize, new_work_dir
 from starweave.sources.tables import EXTRACT_TABLES, layout_columns, table_path
 from starweave.sources.warehouse import ParquetWarehouse
 
 BATCH_ID = "batch_id"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Row lineage kept by the streaming load, and the arrival order that decides a
 # new member's first row.
@@ -45,9 +47,19 @@ def extract_stream(spark: SparkSession, folder: str, table: str, glob: str | Non
 
 def run_until_caught_up(stream: DataFrame, handle_batch, checkpoint: str, output_mode: str = "append"):
     """Process everything available now in micro-batches, then stop; a later run
-    with the same checkpoint continues from there."""
-    query = (stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
-                   .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    with the same checkpoint continues from there.
+
+    State is kept on disk, so it can outgrow the executors' memory.
+    """
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, DISK_STATE_STORE)
+    try:
+        # A query keeps the settings it started with.
+        query = (stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
+                       .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    finally:
+        conf.set(STATE_STORE, before)
     query.awaitTermination()
     return query
 
@@ -148,12 +160,13 @@ def dedupe_stream(spark: SparkSession, folder: str, out_dir: str, tables: Sequen
     A streaming aggregation keeps the earliest arrival per copy group in the
     checkpoint's state store, so each micro-batch costs time in proportion to
     its own rows, and copies inside a batch combine before the shuffle.  Every
-    batch appends the groups it touched to ``staging``; a group's earliest
-    logged arrival is its kept row.
+    batch appends the groups it touched to ``arrivals``; a group's earliest
+    logged arrival is its kept row.  Once the stream has caught up, the kept rows
+    are written whole to ``staging/<table>``.
     """
-    layouts = {t: layout_columns(spark.read.parquet(table_path(folder, t))) if globs is None
-               else layout_columns(spark.read.option("pathGlobFilter", globs[t]).parquet(folder))
-               for t in tables}
+    landed = {t: spark.read.parquet(table_path(folder, t)) if globs is None
+              else spark.read.option("pathGlobFilter", globs[t]).parquet(folder) for t in tables}
+    layouts = {t: layout_columns(df) for t, df in landed.items()}
     streams = []
     for t in tables:
         s = extract_stream(spark, folder, t, (globs or {}).get(t), max_files_per_trigger)
@@ -163,15 +176,21 @@ def dedupe_stream(spark: SparkSession, folder: str, out_dir: str, tables: Sequen
                                 F.struct("src_mtime", "src_file", "src_line").alias("arrival")))
     firsts = (reduce(DataFrame.unionByName, streams)
               .groupBy("table_name", "row_key").agg(F.min("arrival").alias("arrival")))
-    staging = f"{out_dir}/staging"
-    run_until_caught_up(firsts, lambda df, bid: write_batch(df, staging, bid), f"{out_dir}/checkpoint",
+    arrivals = f"{out_dir}/arrivals"
+    run_until_caught_up(firsts, lambda df, bid: write_batch(df, arrivals, bid), f"{out_dir}/checkpoint",
                         "update")
-    return kept_rows(spark, staging)
-
-
-def kept_rows(spark: SparkSession, staging: str) -> DataFrame:
-    """The kept row of every copy group logged in ``staging``."""
-    log = spark.read.parquet(staging)
+    kept = materialize(kept_rows(spark, arrivals), "kept-rows")
+    for t, rows in landed.items():
+        lineage = ["src_file", "src_line"]
+        # Rows that share file and line are copies, of which one is enough.
+        (rows.join(kept.where(F.col("table_name") == t), lineage, "left_semi").dropDuplicates(lineage)
+             .select(*[f"`{c}`" for c in rows.columns]).write.mode("overwrite").parquet(f"{out_dir}/staging/{t}"))
+    return kept
+
+
+def kept_rows(spark: SparkSession, arrivals: str) -> DataFrame:
+    """The kept row of every copy group logged in ``arrivals``."""
+    log = spark.read.parquet(arrivals)
     return (log.groupBy("table_name", "row_key").agg(F.min("arrival").alias("arrival"))
                .select("table_name", "arrival.src_file", "arrival.src_line"))
 

@@ -55,6 +55,28 @@ def test_fuzzy_names_group_slips_but_not_strangers(spark):
     assert keys["Marie Curie"] == "marie curie"
 
 
+def test_spellings_join_the_leading_one_without_chaining(spark):
+    # Made-up name keys with their numbers of rows.
+    keys = [("marc martin", 1), ("mark martin", 1), ("mary martin", 1), ("gary martin", 1),
+            ("amal idrissi", 50), ("amal idrisi", 2), ("amal idrrissi", 1), ("ama lidrissi", 3), ("amla idrissi", 1),
+            ("li", 9), ("lim", 1), ("x", 1), ("y", 1)]
+    groups = dict(map(tuple, parties.spelling_groups(spark.createDataFrame(keys, "name_key string, rows long")).collect()))
+    assert set(groups) == {k for k, _ in keys}
+    assert {k for k, g in groups.items() if g == "amal idrissi"} == {k for k, _ in keys[4:9]}
+    assert groups["marc martin"] == groups["mark martin"] != groups["gary martin"] == groups["mary martin"]
+    assert groups["lim"] == "li" and groups["x"] != groups["y"]
+
+
+def test_fuzzy_match_has_one_row_per_name(spark, odd):
+    rows = parties.match_insured_names_fuzzy(spark, odd).collect()
+    assert rows and len({r.insured_name for r in rows}) == len(rows)
+    members = {}
+    for r in rows:
+        members.setdefault(r.match_group, []).append(r)
+    assert all(r.group_names == len(m) for m in members.values() for r in m)
+    assert all(any(r.name_key == g for r in m) for g, m in members.items())
+
+
 MARKERS = {"", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
            "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"}
 

@@ -69,6 +69,10 @@ def test_stream_dedupe_keeps_first_arrivals_across_runs(spark, tiny):
     firsts = (src.groupBy(*cols).agg(F.min(F.struct("src_mtime", "src_file", "src_line")).alias("f"))
                  .select(F.lit("claim_openings").alias("table_name"), "f.src_file", "f.src_line"))
     assert normalized(map(tuple, final.collect())) == normalized(map(tuple, firsts.collect()))
+    staged = spark.read.parquet(f"{out}/staging/claim_openings")
+    assert staged.columns == src.columns
+    assert staged.select(*cols).exceptAll(src.select(*cols).distinct()).isEmpty()
+    assert staged.count() == firsts.count()
 
 
 def test_stream_validation_splits_every_row_once(spark, tiny):
