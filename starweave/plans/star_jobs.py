@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.functions.dates import parse_date, utc_instant
+from starweave.functions.text import normalize_header
 from starweave.operators.dimensions import build_dimensions, to_long
 from starweave.operators.facts import DEFAULT_BROADCAST_ROWS, should_broadcast
 from starweave.plans import claims
@@ -312,7 +313,8 @@ def load_delivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     star; each fact keeps its file's path and its record number there."""
     files = delivered_csv_files(spark, tables_dir).where(F.size(F.split("path", "/", -1)) == 3)
     lineage = ("path", "record_no")
-    staged = stage_records(parse_csv_text(files), whole_path=True).withColumnsRenamed(
+    records = parse_csv_text(files, header_name=normalize_header)
+    staged = stage_records(records, normalize=False, whole_path=True).withColumnsRenamed(
         {"src_file": "path", "src_line": "record_no"})
     result = load_star(staged, _fresh_warehouse(spark), "delivered-1", tables=[], lineage=lineage)
     log.info("delivered files: %s", result.report)
