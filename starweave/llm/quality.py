@@ -3,15 +3,20 @@
 Shallow decision trees over statistics of a text supply candidate rules: every
 path from a root to a node is a conjunction of thresholds.  A logistic model with
 an L1 penalty weighs the rules and drops most of them.  What is left is compiled
-into one Spark column expression, so scoring runs inside a scan without Python.
+into one Spark column expression over the counts of a text, which are made in one
+pass over its characters.
 """
 
 from __future__ import annotations
 
 import math
+import unicodedata
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -26,25 +31,65 @@ DEPTH = 3
 PENALTY = 0.002
 
 
-PER_WORD = {
-    "capitals": r"\p{Lu}{2,}",
-    "digits": r"\p{N}+",
-    "signs": r"[^\p{L}\p{N}\s.,;:'\"?!()-]+",
-    "shouts": r"[!?]+",
-    "stops": r"[.,;:]",
-    "short_words": r"(?<!\S)\S{1,3}(?!\S)",
-    "long_words": r"(?<!\S)\S{16}",
-    "lines": r"\n",
-}
+PER_WORD = ("capitals", "digits", "signs", "shouts", "stops", "short_words", "long_words", "lines")
+COUNTS = ("words", "letters", *PER_WORD, "blanks", "variety")
 
+# Classes of characters; one character may be in several.
+WORD, CAPITAL, DIGIT, SIGN, SHOUT, STOP, LINE, BLANK = (1 << i for i in range(8))
+SPACES = " \t\n\x0b\f\r"
+PLAIN_MARKS = ".,;:'\"?!()-"
+# Scripts and symbols end below this code point; what follows counts as a sign.
+LAST_CODE = 0x3FFFF
+SLICE = 1 << 20
 
-def text_counts(text: Column) -> dict[str, Column]:
-    """What is counted in a whole text; a null text counts as empty."""
-    text = F.coalesce(text, F.lit(""))
-    return {"words": F.regexp_count(text, F.lit(r"\S+")), "letters": F.length(text),
-            **{name: F.regexp_count(text, F.lit(pattern)) for name, pattern in PER_WORD.items()},
-            "blanks": F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))),
-            "variety": F.size(F.array_distinct(F.split(text, " ")))}
+
+@cache
+def character_classes() -> np.ndarray:
+    """The classes of every code point up to the last one."""
+    def classes(char: str) -> int:
+        if char in SPACES:
+            return LINE * (char == "\n") | BLANK * (char == " ")
+        kind = unicodedata.category(char)
+        sign = kind[0] not in "LN" and char not in PLAIN_MARKS
+        return (WORD | CAPITAL * (kind == "Lu") | DIGIT * (kind[0] == "N") | SIGN * sign
+                | SHOUT * (char in "!?") | STOP * (char in ".,;:"))
+
+    return np.array([classes(chr(code)) for code in range(LAST_CODE + 1)], dtype=np.uint8)
+
+
+def count_text(text: str) -> tuple[int, ...]:
+    """What is counted in a whole text, in the order of ``COUNTS``.
+
+    Capitals, digits, signs and shouts count as runs, capitals from two on.  Short
+    words have up to 3 characters, long ones 16 or more.  Variety is the number of
+    distinct pieces between blanks.
+    """
+    # A slice at a time, since code points take four times the room of their classes.
+    parts = [character_classes().take(np.frombuffer(text[i:i + SLICE].encode("utf-32-le", "surrogatepass"), "<u4"),
+                                      mode="clip") for i in range(0, len(text), SLICE)]
+    # A space at both ends, so that every run has a start and an end.
+    chars = np.concatenate([[np.uint8(0)], *parts, [np.uint8(0)]])
+
+    def runs(kind: int) -> int:
+        inside = (chars & kind) != 0
+        return np.count_nonzero(inside[1:] > inside[:-1])
+
+    capital = (chars & CAPITAL) != 0
+    pairs = capital[1:] & capital[:-1]
+    edges = np.flatnonzero(np.diff(chars & WORD))
+    lengths = edges[1::2] - edges[::2]
+    return (len(lengths), len(text), np.count_nonzero(pairs[1:] > pairs[:-1]), runs(DIGIT), runs(SIGN), runs(SHOUT),
+            np.count_nonzero(chars & STOP), np.count_nonzero(lengths <= 3), np.count_nonzero(lengths >= 16),
+            np.count_nonzero(chars & LINE), np.count_nonzero(chars & BLANK), len(set(text.split(" "))))
+
+
+def text_counts(text: Column) -> Column:
+    """A struct of all counts of a whole text; a null text counts as empty."""
+    @F.pandas_udf(", ".join(f"{name} long" for name in COUNTS))
+    def counts(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([count_text(t) for t in texts], columns=COUNTS)
+
+    return counts(F.coalesce(text, F.lit("")))
 
 
 def text_statistics(count: Callable[[str], Column] = F.col) -> dict[str, Column]:
@@ -87,8 +132,7 @@ class RuleModel:
                 total = total + F.when(rule.holds(statistics.__getitem__), F.lit(rule.weight)).otherwise(F.lit(0.0))
             return F.lit(1.0) / (F.lit(1.0) + F.exp(-total))
 
-        row = F.struct(*[c.alias(n) for n, c in text_counts(text).items()])
-        return F.get(F.transform(F.array(row), weighed), F.lit(0))
+        return F.get(F.transform(F.array(text_counts(text)), weighed), F.lit(0))
 
 
 def _paths(node, names: list[str], conditions: tuple = ()):
@@ -112,8 +156,8 @@ def fit_quality_rules(labelled: DataFrame, text_col: str = "text", label_col: st
     statistics = text_statistics()
     names = list(statistics)
     rows = materialize(labelled.where(F.col(label_col).isNotNull()).select(
-        F.col(label_col).cast("double").alias("label"),
-        *[c.alias(n) for n, c in text_counts(F.col(f"`{text_col}`")).items()]), "quality-counts")
+        F.col(label_col).cast("double").alias("label"), text_counts(F.col(f"`{text_col}`")).alias("counts")),
+        "quality-counts").select("label", "counts.*")
     rows = rows.select("label", *[c.alias(n) for n, c in statistics.items()])
     count, positive = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if positive in (0, count):

@@ -1,8 +1,10 @@
+import regex
 from pyspark.sql import functions as F
 
 from starweave.llm.fingerprints import fingerprint_documents, likeness
 from starweave.llm.licenses import TEMPLATES, scan_licenses
-from starweave.llm.quality import fit_quality_rules, score_quality
+from starweave.llm.quality import COUNTS, count_text, fit_quality_rules, score_quality
+from tests.llm.conftest import ODD_TEXTS
 
 
 def test_fingerprints_follow_shared_terms(spark, odd_docs, no_docs):
@@ -38,3 +40,17 @@ def test_rules_separate_held_out_texts(spark, odd_docs, no_docs):
     assert len(scores) == odd_docs.count() and all(0 <= s <= 1 for s in scores)
     constant = fit_quality_rules(docs.where("quality = 1"))
     assert score_quality(no_docs, constant).count() == 0 and not constant.rules
+
+
+def test_counts_equal_those_of_patterns():
+    space = r" \t\n\x0b\f\r"
+    patterns = {
+        "words": f"[^{space}]+", "letters": r"(?s).", "capitals": r"\p{Lu}{2,}", "digits": r"\p{N}+",
+        "signs": rf"[^\p{{L}}\p{{N}}{space}.,;:'\"?!()\-]+", "shouts": "[!?]+", "stops": "[.,;:]",
+        "short_words": f"(?<![^{space}])[^{space}]{{1,3}}(?![^{space}])",
+        "long_words": f"(?<![^{space}])[^{space}]{{16}}", "lines": r"\n", "blanks": " "}
+    texts = [t or "" for t in ODD_TEXTS] + ["ABC dEF GH!? $$ 12,5%\n(x-y) \u00a0\u2028 A", "\U000e0041 \U0010ffff!", "AB" * 600_000]
+    for text in texts:
+        counts = dict(zip(COUNTS, count_text(text), strict=True))
+        assert counts.pop("variety") == len(set(text.split(" ")))
+        assert counts == {name: len(regex.findall(p, text)) for name, p in patterns.items()}, text[:50]
