@@ -160,10 +160,12 @@ SETTLE_NUMERIC = ("initial_reserve", "current_reserve", "paid_so_far", "payments
 
 def settlement_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per opened claim coverage: opening attributes, payments so far
-    and, for closed coverages, the settled amount of the last closure row."""
+    and, for closed coverages, the settled amount of the last closure row.  A
+    coverage reopened after its last closure is open again."""
     o = read_table(spark, tables_dir, "claim_openings")
     p = read_table(spark, tables_dir, "claim_payments")
     c = read_table(spark, tables_dir, "claim_closures")
+    r = read_table(spark, tables_dir, "claim_reopenings")
     zero = F.lit(0)
     opened = (o.select("src_file", "src_line", text("SINISTRE").alias("claim_no"),
                        *[text(x).alias(x) for x in SETTLE_CATEGORICAL],
@@ -188,9 +190,15 @@ def settlement_features(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.struct(day("DATE_CLOTURE").alias("d"), "src_file", "src_line").alias("o"))
                 .where(F.col("claim_no").isNotNull() & F.col("CODEGARA").isNotNull())
                 .groupBy("claim_no", "CODEGARA")
-                .agg(F.max_by("amt", "o").cast("double").alias("settled")))
+                .agg(F.max_by("amt", "o").cast("double").alias("settled"), F.max("o.d").alias("last_closed")))
+    reopened = (r.select(text("NUMESINI").alias("claim_no"), text("CODEGARA").alias("CODEGARA"),
+                         day("DATE_REOUVERTURE").alias("d"))
+                 .na.drop().groupBy("claim_no", "CODEGARA").agg(F.max("d").alias("last_reopened")))
+    open_again = F.coalesce(F.col("last_reopened") > F.col("last_closed"), F.lit(False))
     data = (opened.join(paid, ["claim_no", "CODEGARA"], "left")
                   .join(settled.withColumn("closed", F.lit(True)), ["claim_no", "CODEGARA"], "left")
+                  .join(reopened, ["claim_no", "CODEGARA"], "left")
+                  .withColumn("closed", F.col("closed") & ~open_again).drop("last_closed", "last_reopened")
                   .fillna({"paid_so_far": 0.0, "payments_so_far": 0.0, "closed": False}))
     return _fill_categories(data, SETTLE_CATEGORICAL)
 

@@ -2,6 +2,8 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
 from starweave.plans import models
+from starweave.plans.common import day, text
+from starweave.sources.tables import read_table
 
 
 def test_doubtful_model_beats_the_bar_on_held_out_claims(spark, small, tmp_path):
@@ -20,3 +22,21 @@ def test_doubtful_model_beats_the_bar_on_held_out_claims(spark, small, tmp_path)
 def test_investigation_outcome_is_not_a_feature():
     assert "DECISION_FINAL_INVESTIGATION" not in models.DOUBTFUL_CATEGORICAL
     assert "DECISION_FINAL_INVESTIGATION" not in models.DOUBTFUL_NUMERIC
+
+
+def test_a_coverage_reopened_after_its_last_closure_is_open(spark, tiny):
+    def latest(table, claim, date):
+        rows = read_table(spark, tiny, table).select(text(claim), text("CODEGARA"), day(date)).collect()
+        found = {}
+        for claim_no, coverage, when in rows:
+            if claim_no and coverage:
+                found.setdefault((claim_no, coverage), []).append(when)
+        return {k: max((d for d in v if d), default=None) for k, v in found.items()}
+
+    opened = latest("claim_openings", "SINISTRE", "DATE_CREATION_OUVERTURE")
+    closed = latest("claim_closures", "NUMESINI", "DATE_CLOTURE")
+    again = latest("claim_reopenings", "NUMESINI", "DATE_REOUVERTURE")
+    reopened = {k for k in opened if closed.get(k) and again.get(k) and again[k] > closed[k]}
+    assert reopened
+    open_now = models.settlement_features(spark, tiny).where("not closed").select("claim_no", "CODEGARA").collect()
+    assert {tuple(r) for r in open_now} == (opened.keys() - closed.keys()) | reopened
