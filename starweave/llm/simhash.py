@@ -152,6 +152,19 @@ def _shards(batches: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
         yield np.concatenate(parts)
 
 
+def _fingerprint_groups(docs: DataFrame, id_col: str, text_col: str, words: int, reach: int) -> tuple[DataFrame, DataFrame]:
+    """(id, fingerprint) of every document, and (fingerprint, first_id, component) of
+    every distinct fingerprint; a component is named by one of its fingerprints."""
+    prints = materialize(docs.select(F.col(f"`{id_col}`").alias("id"),
+                                     fingerprint_column(F.col(f"`{text_col}`"), words).alias("fingerprint")),
+                         "fingerprints")
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "distinct-fingerprints")
+    labels = connected_components(near_links(distinct.select("fingerprint"), reach))
+    named = (distinct.join(labels, F.col("fingerprint") == F.col("node"), "left")
+                     .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")))
+    return prints, named
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           words: int = SHINGLE_WORDS, reach: int = MAX_DISTANCE) -> DataFrame:
     """(id, fingerprint, component_id) for every document.
@@ -161,13 +174,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     and link like any other.  Repeated rows stay; null ids never name a group
     that has another id.
     """
-    prints = materialize(docs.select(F.col(f"`{id_col}`").alias("id"),
-                                     fingerprint_column(F.col(f"`{text_col}`"), words).alias("fingerprint")),
-                         "fingerprints")
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "distinct-fingerprints")
-    labels = connected_components(near_links(distinct.select("fingerprint"), reach))
-    named = (distinct.join(labels, F.col("fingerprint") == F.col("node"), "left")
-                     .withColumn("component", F.coalesce("component", "fingerprint")))
+    prints, named = _fingerprint_groups(docs, id_col, text_col, words, reach)
     names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     groups = named.join(names, "component").select("fingerprint", "component_id")
     return prints.join(groups, "fingerprint").select(
@@ -177,11 +184,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      words: int = SHINGLE_WORDS, reach: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` with one row of each group of near duplicates: the one named by
-    its group.  Where several rows carry that id, one of them stays."""
-    leaders = (near_duplicate_groups(docs, id_col, text_col, words, reach)
-               .where(F.col(id_col).eqNullSafe(F.col("component_id"))))
-    repeated = not leaders.groupBy(id_col).count().where("count > 1").isEmpty()
-    leaders = leaders.select(F.col(id_col).alias("_leader")).distinct()
-    kept = docs.join(leaders, F.col(f"`{id_col}`").eqNullSafe(F.col("_leader")), "left_semi")
-    return kept.dropDuplicates([id_col]) if repeated else kept
+    """``docs`` with one row of each group of near duplicates: one with the group's
+    smallest id.  Ids may be null or repeat; unlike texts stay whatever their ids."""
+    prints, named = _fingerprint_groups(docs, id_col, text_col, words, reach)
+    first = F.struct(F.col("first_id").isNull(), F.col("first_id").alias("id"), "fingerprint")
+    leaders = (named.groupBy("component").agg(F.min(first).alias("first"))
+                    .select(F.col("first.id").alias("_leader"), F.col("first.fingerprint").alias("_leader_print")))
+    key = F.col(f"`{id_col}`").eqNullSafe(F.col("_leader"))
+    if prints.groupBy("id").count().where("count > 1").isEmpty():
+        return docs.join(leaders, key, "left_semi")
+    # An id that repeats does not tell which of its texts leads a group.
+    marked = docs.withColumn("_print", fingerprint_column(F.col(f"`{text_col}`"), words))
+    kept = marked.join(leaders, key & (F.col("_print") == F.col("_leader_print")), "left_semi")
+    return kept.dropDuplicates([id_col, "_print"]).drop("_print")

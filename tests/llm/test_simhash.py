@@ -39,6 +39,15 @@ def test_groups_documents(odd_docs, no_docs):
     assert near_duplicate_groups(no_docs).count() == 0
 
 
+def test_unlike_texts_stay_when_ids_are_null_or_repeat(spark):
+    # Ids and texts made up for the test.  The last text copies the first under another id.
+    texts = ["red apples fall", "blue boats sail", "old clocks tick", "wet dogs bark", "red apples fall"]
+    docs = spark.createDataFrame(list(zip([None, None, 7, 7, 3], texts)), "doc_id long, text string")
+    left = drop_near_copies(docs)
+    assert sorted(r["text"] for r in left.collect()) == sorted(set(texts))
+    assert {r["doc_id"] for r in left.where("text = 'red apples fall'").collect()} == {3}
+
+
 def test_short_texts_hash_their_whole_word_sequence():
     assert simhash("A  b") == simhash("a b") != simhash("b a")
     assert simhash(None) == simhash(" ") == 0
