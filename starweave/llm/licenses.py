@@ -1,20 +1,27 @@
 """Licence notices in texts, by likeness to known templates.
 
-Every line of a text, and a text as a whole, is normalised to lower-case words
-and compared with each template by the Dice coefficient over word bigrams.  The
-coefficient of sets of sizes a and b is at most 2 * min(a, b) / (a + b), so a
-template is compared only with lines of fitting length.
+A text is normalised to lower-case words, whatever its line breaks, and windows
+of it are compared with each template by the Dice coefficient over word bigrams.
+A window that takes in one more bigram of the template never gets less like it,
+and one more other bigram never makes it more like it.  So the best window begins
+where a run of template bigrams begins and ends where one ends, and no others are
+compared.  Sets of sizes a and b reach a coefficient d only if they share at least
+b * d / (2 - d) bigrams; windows with fewer are left out before they are compared.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_DICE = 0.8
 
 # Public licence notices as projects state them in a line or a file header.
-TEMPLATES = {
+NOTICES = {
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",
                    "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
                    "except in compliance with the License."),
@@ -39,16 +46,60 @@ TEMPLATES = {
 }
 
 
+def _with_full_texts(notices: dict[str, tuple[str, ...]]) -> dict[str, tuple[str, ...]]:
+    """``notices`` and, where one is at hand, the full text of each licence."""
+    full = {f.stem: f.read_text("utf-8") for f in (Path(__file__).parent / "license_texts").glob("*.txt")}
+    return {name: (*texts, full[name]) if name in full else texts for name, texts in notices.items()}
+
+
+TEMPLATES = _with_full_texts(NOTICES)
+
+
 def bigrams(text: Column) -> Column:
-    """Distinct pairs of neighbouring words of a text in lower case."""
+    """Pairs of neighbouring words of a text in lower case, in their order."""
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    return F.array_distinct(F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))),
-                                       lambda a, b: F.concat_ws(" ", a, b)))
+    return _bound(words, lambda ws: F.zip_with(F.slice(ws, 1, F.greatest(F.size(ws) - 1, F.lit(0))),
+                                               F.slice(ws, 2, F.greatest(F.size(ws) - 1, F.lit(0))),
+                                               lambda a, b: F.concat_ws(" ", a, b)))
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _template_bigrams(text: str) -> list[str]:
     words = "".join(c if c.isalnum() else " " for c in text.lower()).split()
-    return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
+    return [f"{a} {b}" for a, b in zip(words, words[1:])]
+
+
+def _least_shared(own: set[str], min_dice: float) -> int:
+    return max(1, math.ceil(len(own) * min_dice / (2 - min_dice) - 1e-9))
+
+
+def _best_dice(pairs: Column, template: list[str], min_dice: float) -> Column:
+    """Likeness of the window of ``pairs`` most like a template; null below ``min_dice``."""
+    own = set(template)
+    least = _least_shared(own, min_dice)
+    # Room for other words in between, and for repeated ones.
+    longest = math.ceil(len(template) * (2 - min_dice) / min_dice) + 2
+    known = lambda pair: pair.isin(sorted(own))
+
+    def windows(hits: Column) -> Column:
+        # A run's first and last bigram, as (place in the text, number among the hits).
+        place = lambda p, k: F.struct(p.alias("at"), k.alias("nth"))
+        begins = F.array_compact(F.transform(hits, lambda p, k: F.when(
+            ((k == 0) | (F.get(hits, k - 1) != p - 1)) & (F.get(hits, k + (least - 1)) < p + longest), place(p, k))))
+        ends = F.array_compact(F.transform(hits, lambda p, k: F.when(
+            ((k == F.size(hits) - 1) | (F.get(hits, k + 1) != p + 1)) & (k >= least - 1), place(p, k))))
+        return _bound(ends, lambda last: F.flatten(F.transform(begins, lambda b: F.transform(
+            F.filter(last, lambda e: (e["nth"] - b["nth"] >= least - 1) & (e["at"] - b["at"] < longest)),
+            lambda e: F.array_distinct(F.slice(pairs, b["at"] + 1, e["at"] - b["at"] + 1))))))
+
+    hits = F.array_compact(F.transform(pairs, lambda pair, i: F.when(known(pair), i)))
+    dice = F.transform(_bound(hits, lambda h: F.when(F.size(h) >= least, windows(h))),
+                       lambda w: 2.0 * F.size(F.filter(w, known)) / (F.size(w) + len(own)))
+    return F.array_max(F.filter(dice, lambda d: d >= min_dice))
 
 
 def scan_licenses(docs: DataFrame, text_col: str = "text", templates: dict[str, tuple[str, ...]] = TEMPLATES,
@@ -59,33 +110,21 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", templates: dict[str,
     A text without a notice, an empty and a null text have an empty array.
     Repeated rows stay, and an input column named ``licenses`` is replaced.
     """
-    known = [(name, _template_bigrams(t)) for name, texts in templates.items() for t in texts]
-    smallest, largest = min(len(b) for _, b in known), max(len(b) for _, b in known)
-    # min(a, b) * 2 / (a + b) >= min_dice bounds one size by the other.
-    spread = (2 - min_dice) / min_dice
-    every = F.array(*[F.lit(b) for b in sorted({b for _, bs in known for b in bs})])
+    known = {name: [_template_bigrams(t) for t in texts] for name, texts in sorted(templates.items())}
+    # A text like a template lacks few of its bigrams, so it has one of any choice of
+    # more than those.  Long bigrams are the rarest.
+    telling = set()
+    for own in (set(t) for texts in known.values() for t in texts):
+        telling |= set(sorted(own, key=lambda b: (-len(b), b))[:len(own) - _least_shared(own, min_dice) + 1])
+
+    def stated(pairs: Column) -> Column:
+        found = [F.struct(F.lit(name).alias("license"),
+                          F.array_max(F.array(*[_best_dice(pairs, t, min_dice) for t in texts])).alias("dice"))
+                 for name, texts in known.items()]
+        return F.when(F.exists(pairs, lambda b: b.isin(sorted(telling))),
+                      F.filter(F.array(*found), lambda f: f["dice"].isNotNull()))
+
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    # A line's blanks bound its words before it is taken apart: a template of n
-    # bigrams has n + 1 words, and runs of blanks or signs are allowed for.
-    blanks = lambda line: F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
-    lines = F.filter(F.array_append(F.split(text, "\n"), text),
-                     lambda line: (blanks(line) >= int(smallest / spread / 2)) & (blanks(line) <= 4 * spread * largest))
-
-    def best(pairs: Column) -> Column:
-        scores = []
-        for name, own in known:
-            size = F.size(pairs)
-            fits = (size * spread >= len(own)) & (size <= len(own) * spread)
-            dice = 2.0 * F.size(F.array_intersect(pairs, F.array(*[F.lit(b) for b in own]))) / (size + len(own))
-            scores.append(F.struct(F.lit(name).alias("license"), F.when(fits, dice).alias("dice")))
-        return F.filter(F.array(*scores), lambda s: s["dice"] >= min_dice)
-
-    candidates = F.filter(F.transform(lines, bigrams), lambda pairs: F.arrays_overlap(pairs, every))
-    hits = F.flatten(F.transform(candidates, best))
+    none = F.array().cast("array<struct<license:string,dice:double>>")
     rest = [F.col(f"`{c}`") for c in docs.columns if c not in (text_col, "licenses")]
-    names = F.array_sort(F.array_distinct(F.transform(F.col("_hits"), lambda h: h["license"])))
-    return (docs.select(*rest, hits.alias("_hits"))
-                .select(*rest, F.transform(names, lambda n: F.struct(
-                    n.alias("license"), F.array_max(F.transform(F.filter(F.col("_hits"), lambda h: h["license"] == n),
-                                                                lambda h: h["dice"])).alias("dice"))).alias("licenses")))
-
+    return docs.select(*rest, F.coalesce(_bound(bigrams(text), stated), none).alias("licenses"))

@@ -28,6 +28,20 @@ def test_finds_every_template_and_nothing_else(spark, odd_docs, no_docs):
     assert scan_licenses(no_docs).count() == 0
 
 
+def test_finds_notices_inside_paragraphs_and_full_texts(spark):
+    # Texts made up for the test around public licence texts.
+    around = "This tool sorts letters by colour. {} Questions are answered on Mondays."
+    full = {name: texts[-1] for name, texts in TEMPLATES.items() if len(texts[-1]) > 1000}
+    assert set(full) >= {"MIT", "BSD-3-Clause", "Apache-2.0", "GPL-3.0", "MPL-2.0"}
+    rows = [("MIT", around.format("Released under the MIT License.")),
+            ("MIT", around.format("Released\nunder the\n  MIT License.")),
+            *((name, "Copyright 2020 A. Writer\n" + around.format(text)) for name, text in full.items()),
+            *((name, "word " * 3000 + " ".join(text.split())) for name, text in full.items())]
+    found = scan_licenses(spark.createDataFrame(rows, "name string, text string")).collect()
+    for row in found:
+        assert {hit["license"]: hit["dice"] for hit in row["licenses"]}.get(row["name"]) == 1.0, row["name"]
+
+
 def test_rules_separate_held_out_texts(spark, odd_docs, no_docs):
     good = [f"The {i} words of this text are plain, short and calm." for i in range(120)]
     bad = [f"BUY NOW {i}!!! $$$ WIN $$$ BIG!!!" for i in range(120)]
