@@ -9,7 +9,9 @@ should carry the same label.  Loopy message passing spreads the labels that the
 patterns are sure of.
 
 The field's emission weights are counted over the whole corpus: how often tokens
-of one shape lie inside each kind of match, and how often outside.
+of one shape lie inside each kind of match, and how often outside.  They are held
+within bounds: however large the corpus, one link to a match outweighs a shape
+that is common outside, and no shape makes a token personal data without a link.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ KINDS = ("email", "ip", "card", "phone")
 # Log-odds that two linked tokens carry the same label.
 CHAIN_AGREEMENT = 0.3
 SKIP_AGREEMENT = 4.0
+# Bounds of the log-odds of a shape against each kind.  The lower exceeds what two
+# neighbours add; the upper, with two neighbours against it, stays below one skip edge.
+LEAST_AGAINST, MOST_AGAINST = 1.0, 3.0
 MIN_SHARED = 6  # characters that make two tokens similar
 MAX_SWEEPS = 20
 
@@ -109,22 +114,52 @@ def _core(token: str) -> str:
     return "".join(c for c in token.lower() if c.isalnum())
 
 
-def _tokens(text: str, spans: list[Span]) -> list[tuple[int, int, int, int]]:
+class _Known:
+    """Forms in which the matches of a text may be repeated, with the matches they stand for."""
+
+    def __init__(self, text: str, spans: list[Span]):
+        self.exact: dict[str, dict[str, int]] = defaultdict(dict)
+        for n, (kind, start, end) in enumerate(spans):
+            value = text[start:end].lower()
+            forms = {w for w in re.split(r"[^0-9a-z]+", value) if len(w) >= MIN_SHARED}
+            if kind == "email":
+                user = _core(value.split("@")[0])
+                whole = {user} if len(user) >= MIN_SHARED else set()
+            else:
+                digits = "".join(c for c in value if "0" <= c <= "9")
+                whole = {digits, digits[-10:]} if len(digits) >= MIN_SHARED else set()
+                forms |= {d[-7:] for d in whole}
+            for form in forms | whole:
+                # One match of each kind is enough to tie a repeat to.
+                self.exact[form].setdefault(kind, n)
+
+    def matches(self, form: str) -> set[int]:
+        """Numbers of the matches that ``form`` repeats."""
+        return set(self.exact[form].values()) if form in self.exact else set()
+
+
+def _tokens(text: str, spans: list[Span], known: _Known | None = None) -> list[tuple[int, int, int, int]]:
     """(position, start, end, label) of tokens that hold a digit or an @, or that
-    repeat a word of a match; the label is a kind's number, or -1 outside matches."""
-    words = {w for _, start, end in spans for w in re.split(r"[^0-9a-z]+", text[start:end].lower())
-             if len(w) >= MIN_SHARED}
+    repeat a part of a match; the label is a kind's number, or -1 outside matches."""
+    known = known or _Known(text, spans)
     inside = sorted((start, end, KINDS.index(kind)) for kind, start, end in spans)
     found, i = [], 0
     for position, m in enumerate(TOKEN.finditer(text)):
         while i < len(inside) and inside[i][1] <= m.start():
             i += 1
         label = inside[i][2] if i < len(inside) and inside[i][0] < m.end() else -1
-        if label >= 0 or HINT.search(m[0]) or (words and _core(m[0]) in words):
+        if label >= 0 or HINT.search(m[0]) or (spans and known.matches(_core(m[0]))):
             found.append((position, *m.span(), label))
     return found
 
 
+def _joined(text: str, nodes: list[tuple[int, int, int, int]],
+            known: _Known) -> Iterator[tuple[int, int, int, int, int, set[int]]]:
+    """(first position, last position, start, end, label, repeated matches) of every node."""
+    for position, start, end, label in nodes:
+        yield position, position, start, end, label, known.matches(_core(text[start:end])) if label < 0 else set()
+
+
 def shape_counts(docs: DataFrame, text_col: str = "text") -> dict[str, list[int]]:
     """Tokens of each shape outside and inside matches, over all texts.
 
@@ -148,12 +183,13 @@ def shape_counts(docs: DataFrame, text_col: str = "text") -> dict[str, list[int]
 
 
 def emission_weights(counts: dict[str, list[int]]) -> dict[str, list[float]]:
-    """Log share of each label among the tokens of a shape, smoothed by one.
+    """Log-odds of each label against "outside" among the tokens of a shape, within bounds.
 
-    The empty shape holds the shares of all tokens, for shapes never counted.
+    The empty shape holds those of all tokens, for shapes never counted.
     """
     counts = counts | {"": [sum(n) for n in zip(*counts.values())] or [0] * (len(KINDS) + 1)}
-    return {s: [math.log((n + 1) / (sum(row) + len(row))) for n in row] for s, row in counts.items()}
+    against = lambda outside, n: min(max(math.log((outside + 1) / (n + 1)), LEAST_AGAINST), MOST_AGAINST)
+    return {s: [0.0, *(-against(row[0], n) for n in row[1:])] for s, row in counts.items()}
 
 
 def linked_spans(text: str, spans: list[Span], weights: dict[str, list[float]]) -> list[Span]:
@@ -162,47 +198,37 @@ def linked_spans(text: str, spans: list[Span], weights: dict[str, list[float]])
     Their kinds read ``<kind>_mention``.  Without a pattern match in the text, no
     label spreads and nothing is found.
     """
-    nodes = _tokens(text, spans) if spans else []
-    if all(label >= 0 for *_, label in nodes):
+    if not spans:
+        return []
+    known = _Known(text, spans)
+    nodes = list(_joined(text, _tokens(text, spans, known), known))
+    # Every repeat is tied to a token of the match itself, so that no number of
+    # repeats weakens what the match tells.
+    holder, open_spans = {}, sorted(range(len(spans)), key=lambda n: spans[n][1])
+    i = 0
+    for n in open_spans:
+        while nodes[i][3] <= spans[n][1]:
+            i += 1
+        # A token may touch two matches; it has the label of one of them.
+        if nodes[i][4] == KINDS.index(spans[n][0]):
+            holder[n] = i
+    skips = {(holder[m], n) for n, node in enumerate(nodes) for m in node[5] if m in holder}
+    if not skips:
+        # Shapes and neighbours alone never outweigh LEAST_AGAINST.
         return []
     labels = len(KINDS) + 1
     unary = np.empty((len(nodes), labels))
-    for i, (_, start, end, label) in enumerate(nodes):
+    for i, (_, _, start, end, label, _) in enumerate(nodes):
         if label >= 0:
-            unary[i] = -50.0
+            unary[i] = -1e9
             unary[i, label + 1] = 0.0
         else:
             unary[i] = weights.get(shape(text[start:end]), weights[""])
-    edges = [(i, i + 1, CHAIN_AGREEMENT) for i in range(len(nodes) - 1) if nodes[i + 1][0] == nodes[i][0] + 1]
-    # Each occurrence links to the one before it, so a token repeated n times
-    # adds n - 1 edges and still binds all of them.
-    last: dict[str, int] = {}
-    skips = set()
-    members: dict[tuple[int, int], list[str]] = defaultdict(list)
-    for kind, start, end in spans:
-        members[start, end] = [w for w in re.split(r"[^0-9a-z]+", text[start:end].lower()) if len(w) >= MIN_SHARED]
-        digits = "".join(c for c in text[start:end] if "0" <= c <= "9")
-        if len(digits) >= MIN_SHARED:
-            members[start, end] += [digits, digits[-10:], digits[-7:]]
-    ordered = sorted(members)
-    i = 0
-    for n, (_, start, end, label) in enumerate(nodes):
-        names = {_core(text[start:end])}
-        while i < len(ordered) and ordered[i][1] <= start:
-            i += 1
-        if label >= 0 and i < len(ordered) and ordered[i][0] < end:
-            names |= set(members[ordered[i]])
-        for name in names:
-            if len(name) >= MIN_SHARED:
-                if name in last and last[name] != n:
-                    skips.add((last[name], n))
-                last[name] = n
-    if not skips:
-        return []
+    edges = [(i, i + 1, CHAIN_AGREEMENT) for i in range(len(nodes) - 1) if nodes[i + 1][0] == nodes[i][1] + 1]
     edges += [(a, b, SKIP_AGREEMENT) for a, b in skips]
     belief = _propagate(unary, edges)
     found = []
-    for (_, start, end, label), row in zip(nodes, belief):
+    for (_, _, start, end, label, _), row in zip(nodes, belief):
         best = int(np.argmax(row))
         if label < 0 and best:
             while not text[start].isalnum():

@@ -37,6 +37,20 @@ def test_repeated_data_is_linked():
     assert [(kind, text[a:b]) for kind, a, b in found] == [("phone_mention", "626-555-5759")]
 
 
+def mentions(text, counts):
+    found = linked_spans(text, pattern_spans(text), emission_weights(counts))
+    return [(kind, text[a:b]) for kind, a, b in found]
+
+
+def test_repeats_are_found_in_any_corpus_and_number():
+    # Contact data made up for the test.
+    counts = {"10-": [1000, 0, 0, 0, 0], "0a": [10**9, 0, 0, 0, 0], "4": [0, 0, 0, 9000, 0]}
+    text = "Call +1 (626) 555-5759 in 2024." + " Or 626-555-5759 now." * 50
+    assert mentions(text, counts) == [("phone_mention", "626-555-5759")] * 50
+    assert mentions("Mail anna.keller@mail.example.com, says anna.keller today.", counts) == [
+        ("email_mention", "anna.keller")]
+
+
 def test_clean_and_odd_texts_have_no_spans(odd_docs, no_docs):
     rows = find_personal_data(odd_docs).collect()
     assert len(rows) == odd_docs.count() and not any(r["pattern_spans"] or r["linked_spans"] for r in rows)
