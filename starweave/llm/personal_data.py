@@ -34,6 +34,8 @@ SKIP_AGREEMENT = 4.0
 # neighbours add; the upper, with two neighbours against it, stays below one skip edge.
 LEAST_AGAINST, MOST_AGAINST = 1.0, 3.0
 MIN_SHARED = 6  # characters that make two tokens similar
+MIN_USER = 3  # characters of a user name that is repeated exactly
+MAX_DIGITS = 19
 MAX_SWEEPS = 20
 
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -43,6 +45,7 @@ DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TOKEN = re.compile(r"[^\x20\x09-\x0D]+")
 HINT = re.compile(r"[0-9@]")
+NUMBER = re.compile(r"[(+]*[0-9][0-9().-]*[,;:!?]*")
 
 Span = tuple[str, int, int]
 
@@ -114,28 +117,54 @@ def _core(token: str) -> str:
     return "".join(c for c in token.lower() if c.isalnum())
 
 
+def _shortened(form: str) -> set[str]:
+    """The form and all that lack one of its characters; forms one edit apart share one."""
+    return {form, *(form[:i] + form[i + 1:] for i in range(len(form)))}
+
+
+def _one_edit(a: str, b: str) -> bool:
+    """Whether one inserted, missing or replaced character at most tells two forms apart."""
+    if len(a) > len(b):
+        a, b = b, a
+    i = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
+    return len(b) - len(a) <= 1 and a[i + (len(a) == len(b)):] == b[i + 1:]
+
+
 class _Known:
     """Forms in which the matches of a text may be repeated, with the matches they stand for."""
 
     def __init__(self, text: str, spans: list[Span]):
         self.exact: dict[str, dict[str, int]] = defaultdict(dict)
+        self.near: dict[str, set[str]] = defaultdict(set)
+        slips = set()
         for n, (kind, start, end) in enumerate(spans):
             value = text[start:end].lower()
             forms = {w for w in re.split(r"[^0-9a-z]+", value) if len(w) >= MIN_SHARED}
             if kind == "email":
                 user = _core(value.split("@")[0])
-                whole = {user} if len(user) >= MIN_SHARED else set()
+                whole = {user} if len(user) >= MIN_USER else set()
             else:
                 digits = "".join(c for c in value if "0" <= c <= "9")
                 whole = {digits, digits[-10:]} if len(digits) >= MIN_SHARED else set()
                 forms |= {d[-7:] for d in whole}
+            if kind != "ip":
+                slips |= {w for w in whole if len(w) >= MIN_SHARED}
             for form in forms | whole:
                 # One match of each kind is enough to tie a repeat to.
                 self.exact[form].setdefault(kind, n)
+        for form in slips:
+            for short in _shortened(form):
+                self.near[short].add(form)
+        self.lengths = {len(form) + d for form in slips for d in (-1, 0, 1)}
 
     def matches(self, form: str) -> set[int]:
-        """Numbers of the matches that ``form`` repeats."""
-        return set(self.exact[form].values()) if form in self.exact else set()
+        """Numbers of the matches that ``form`` repeats, or else of those one edit away."""
+        if form in self.exact:
+            return set(self.exact[form].values())
+        if len(form) < MIN_SHARED or len(form) not in self.lengths:
+            return set()
+        return {n for short in _shortened(form) for known in self.near.get(short, ())
+                if _one_edit(form, known) for n in self.exact[known].values()}
 
 
 def _tokens(text: str, spans: list[Span], known: _Known | None = None) -> list[tuple[int, int, int, int]]:
@@ -155,9 +184,28 @@ def _tokens(text: str, spans: list[Span], known: _Known | None = None) -> list[t
 
 def _joined(text: str, nodes: list[tuple[int, int, int, int]],
             known: _Known) -> Iterator[tuple[int, int, int, int, int, set[int]]]:
-    """(first position, last position, start, end, label, repeated matches) of every node."""
-    for position, start, end, label in nodes:
-        yield position, position, start, end, label, known.matches(_core(text[start:end])) if label < 0 else set()
+    """(first position, last position, start, end, label, repeated matches) of every
+    node, where neighbouring numbers that repeat a match together are one node."""
+    i = 0
+    while i < len(nodes):
+        position, start, end, label = nodes[i]
+        repeated = known.matches(_core(text[start:end])) if label < 0 else set()
+        last, digits, first = i, "", None
+        sure = _core(text[start:end]) in known.exact
+        for j in range(i, len(nodes)):
+            at, a, b, other = nodes[j]
+            if other >= 0 or at != position + j - i or not NUMBER.fullmatch(text, a, b):
+                break
+            digits += "".join(c for c in text[a:b] if "0" <= c <= "9")
+            first = first or len(digits)
+            if len(digits) > MAX_DIGITS + 1:
+                break
+            # An equal number goes before one with a slip, also if it starts a token later.
+            exact = digits in known.exact
+            if j > i and (exact or not sure and digits[first:] not in known.exact) and (more := known.matches(digits)):
+                last, end, repeated, sure = j, b, more, exact
+        yield position, nodes[last][0], start, end, label, repeated
+        i = last + 1
 
 
 def shape_counts(docs: DataFrame, text_col: str = "text") -> dict[str, list[int]]:

@@ -51,6 +51,15 @@ def test_repeats_are_found_in_any_corpus_and_number():
         ("email_mention", "anna.keller")]
 
 
+def test_similar_forms_are_linked():
+    # Contact and card data made up for the test.
+    assert mentions("Card 4111 1111 1111 1111, not 4111-1111-1111-1112 or 4111 1111 1111 1113.", {}) == [
+        ("card_mention", "4111-1111-1111-1112"), ("card_mention", "4111 1111 1111 1113")]
+    assert mentions("Call +1 (626) 555-5759; in 2024 626 555 5759 was new.", {}) == [("phone_mention", "626 555 5759")]
+    assert mentions("Call +1 (626) 555-5759, rooms 4 626 555 5759 1", {}) == [("phone_mention", "626 555 5759")]
+    assert mentions("Write to anna@mail.example.com. Yours, anna", {}) == [("email_mention", "anna")]
+
+
 def test_clean_and_odd_texts_have_no_spans(odd_docs, no_docs):
     rows = find_personal_data(odd_docs).collect()
     assert len(rows) == odd_docs.count() and not any(r["pattern_spans"] or r["linked_spans"] for r in rows)
