@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.llm import (exact_dedup, licenses, mixing, packing, personal_data, quality, simhash, token_counts,
-                           warc)
+from starweave.llm import (credentials, exact_dedup, licenses, mixing, packing, personal_data, quality, simhash,
+                           token_counts, warc)
 from starweave.session import new_work_dir
 from starweave.sources.tables import read_table
 
@@ -58,6 +58,21 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
                         listed(spans).alias("spans"))
 
 
+def credential_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds credentials: counts per kind and all spans."""
+    found = credentials.find_credentials(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    listed = lambda spans: F.array_join(F.transform(
+        spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("credentials", lambda s: s["kind"] == kind)).cast("long")
+    counts = [count(kind).alias(f"n_{kind}") for kind in credentials.KINDS]
+    # Credentials keep their order; linked parts follow them where both start at one place.
+    ranked = lambda spans, rank: F.transform(spans, lambda s, i: F.struct(
+        s["start"].alias("start"), F.lit(rank).alias("rank"), i.alias("nth"), s["kind"].alias("kind"), s["end"].alias("end")))
+    spans = F.array_sort(F.concat(ranked(F.col("credentials"), 0), ranked(F.col("linked"), 1)))
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("credentials")), 256).alias("base_sha256"),
+                        listed(spans).alias("spans"))
+
+
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicate_groups(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
