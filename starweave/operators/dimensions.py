@@ -254,8 +254,12 @@ def member_rows(staged: DataFrame, specs, date_columns: Iterable[str] = (),
     role; a role with a missing key part yields nothing.
 
     ``date_columns`` are already parsed date columns feeding the date dimension.
+    ``_order`` holds a row's place where it decides which attributes a member gets,
+    and nothing where they follow from the key.
     """
     order_by = list(order_by)
+    place = F.struct(*[F.col(c) for c in order_by])
+    no_place = F.lit(None).cast(staged.select(place.alias("_order")).schema["_order"].dataType)
     entries = []
     for spec in specs:
         if isinstance(spec, DateDimensionSpec):
@@ -263,15 +267,16 @@ def member_rows(staged: DataFrame, specs, date_columns: Iterable[str] = (),
                 entries.append(F.struct(
                     F.lit(spec.table).alias("dimension"),
                     F.array(F.date_format(F.col(c), "yyyy-MM-dd")).alias("key"),
-                    F.array().cast("array<string>").alias("attrs")))
+                    F.array().cast("array<string>").alias("attrs"), no_place.alias("_order")))
         else:
+            from_key = {spec.sources[a] for a in spec.attributes} <= {spec.sources[k] for k in spec.keys}
             entries.append(F.struct(
                 F.lit(spec.table).alias("dimension"),
                 F.array(*[F.nullif(F.col(spec.sources[k]), F.lit("")) for k in spec.keys]).alias("key"),
                 F.array(*[F.nullif(F.col(spec.sources[a]), F.lit("")) for a in spec.attributes])
-                 .cast("array<string>").alias("attrs")))
-    exploded = staged.select(F.struct(*[F.col(c) for c in order_by]).alias("_order"),
-                             F.inline(F.array(*entries)))
+                 .cast("array<string>").alias("attrs"),
+                (no_place if from_key else place).alias("_order")))
+    exploded = staged.select(F.inline(F.array(*entries)))
     complete = F.forall(F.col("key"), lambda x: x.isNotNull())
     return exploded.where(complete)
 
@@ -285,6 +290,20 @@ def _sentinel_condition(specs) -> Column:
     return cond
 
 
+def first_members(ranked: DataFrame) -> DataFrame:
+    """(dimension, key, attrs, _prio) of each member's first row, by ``_prio``, then ``_order``.
+
+    Rows are first reduced to the earliest of each file and wording.  That takes one
+    number a group, which Spark can hash; only what is left is sorted.
+    """
+    fields = ranked.schema["_order"].dataType.names
+    *files, line = [F.col(f"_order.{name}").alias(f"_order_{i}") for i, name in enumerate(fields)]
+    earliest = ranked.groupBy("dimension", "key", "attrs", "_prio", *files).agg(F.min(line).alias("_line"))
+    order = ["_prio", *[f"_order_{i}" for i in range(len(files))], "_line", "attrs"]
+    rank = F.row_number().over(Window.partitionBy("dimension", "key").orderBy(*order))
+    return earliest.withColumn("_rank", rank).where("_rank = 1").select("dimension", "key", "attrs", "_prio")
+
+
 def add_members_long(candidates: DataFrame, existing_long: DataFrame, specs):
     """Members to append, in long form with ids, and per-dimension stats.
 
@@ -310,9 +329,7 @@ def add_members_long(candidates: DataFrame, existing_long: DataFrame, specs):
               .unionByName(sentinels.select("dimension", "key", "attrs", F.lit(0).alias("_prio"),
                                             F.lit(None).cast(candidates.schema["_order"].dataType)
                                             .alias("_order"))))
-    first = (ranked.groupBy("dimension", "key")
-                   .agg(F.min_by("attrs", F.struct("_prio", "_order")).alias("attrs"),
-                        F.min("_prio").alias("_prio")))
+    first = first_members(ranked)
     fresh = first.join(existing_long.select("dimension", "key"), ["dimension", "key"], "left_anti")
     tagged = (fresh.orderBy("dimension", "_prio", "key")
                    .withColumn("_part", F.spark_partition_id())

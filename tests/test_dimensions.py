@@ -1,4 +1,6 @@
-from starweave.operators.dimensions import (LONG_SCHEMA, assign_ids, first_per_key, member_rows,
+from pyspark.sql import functions as F
+
+from starweave.operators.dimensions import (LONG_SCHEMA, assign_ids, first_members, first_per_key, member_rows,
                                             new_members_long, seed_unknown)
 from starweave.plans import claims
 
@@ -36,6 +38,18 @@ def test_new_members_follow_the_stored_maximum(spark):
     assert sorted((r.key[0], r.id) for r in fresh.collect()) == [("P0", 8), ("P5", 9)]
 
 
+def test_first_row_of_a_member_is_found_without_sorting_all_rows(spark, capsys):
+    # Made-up brokers: the name in the earliest file and line counts, even if it is missing there.
+    rows = [("f2", 1, "B1", "late"), ("f1", 9, "B1", "second"), ("f1", 2, "B1", "first"), ("f1", 10, "B2", "x"),
+            ("f1", 3, "B2", None), ("f3", 1, "B3", "only"), ("f3", 1, "B3", "only")]
+    staged = spark.createDataFrame(rows, "src_file string, src_line long, CODEINTE string, INTERMEDIAIRE string")
+    first = first_members(member_rows(staged, [claims.DIM_INTERMEDIAIRE]).withColumn("_prio", F.lit(1)))
+    assert {r["key"][0]: r["attrs"][0] for r in first.collect()} == {"B1": "first", "B2": None, "B3": "only"}
+    first.explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 def test_ids_do_not_depend_on_partitioning(spark, tiny):
     from starweave.plans.star_jobs import build_dim_assure
     before = spark.conf.get("spark.sql.shuffle.partitions")
