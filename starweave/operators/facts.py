@@ -2,9 +2,10 @@
 
 Every lookup is a many-to-one left join, so the fact row count never changes and a
 key that matches no member gets the unknown member's id.  A dimension whose
-member count is below ``broadcast_rows`` is broadcast; larger ones are joined with
-a shuffle in which rows with a missing key are spread over many partitions instead
-of all hashing to one.
+member count is below ``broadcast_rows`` is broadcast.  Larger ones are joined with a
+shuffle that no single key can fill: a sketch finds the keys that many rows share, their
+few members are broadcast, and these rows, like those with a missing key, are spread
+over many partitions instead of all hashing to one.
 """
 
 from __future__ import annotations
@@ -19,7 +20,9 @@ from starweave.functions.amounts import AMOUNT_TYPE, parse_amount
 from starweave.functions.dates import parse_date
 
 DEFAULT_BROADCAST_ROWS = 1_000_000
-# Values that rows with a missing key are spread over; as days they are still dates.
+# Keys with at least this share of all rows are looked up without a shuffle.
+HOT_SHARE = 0.005
+# Values that rows with a missing or frequent key are spread over; as days they are still dates.
 NULL_KEY_SPREAD = 1 << 20
 
 
@@ -62,16 +65,29 @@ def should_broadcast(dim: DataFrame, broadcast_rows: int | None) -> bool:
     return dim.limit(broadcast_rows + 1).count() <= broadcast_rows
 
 
+def frequent_keys(facts: DataFrame, keys: Mapping[str, Sequence[Column]],
+                  share: float = HOT_SHARE) -> dict[str, list[tuple]]:
+    """Per role, every key that at least ``share`` of all rows have, and maybe some others.
+
+    One pass over ``facts`` with a frequent-items sketch; at most ``1 / share`` keys a role.
+    """
+    if not keys:
+        return {}
+    columns = [F.struct(*[c.alias(f"k{i}") for i, c in enumerate(parts)]).alias(role) for role, parts in keys.items()]
+    found = facts.select(*columns).stat.freqItems(list(keys), share).first()
+    return {role: [key for key in map(tuple, found[f"{role}_freqItems"] or []) if None not in key] for role in keys}
+
+
 def lookup(facts: DataFrame, dim: DataFrame, fact_keys: Sequence[Column], dim_keys: Sequence[str],
            id_col: str, out_col: str, unknown: int, broadcast: bool,
            spread_by: Sequence[str] = ("src_file", "src_line"),
-           carry: Mapping[str, tuple[str, object]] | None = None) -> DataFrame:
+           carry: Mapping[str, tuple[str, object]] | None = None, hot: Sequence[tuple] = ()) -> DataFrame:
     """Left-join ``facts`` to ``dim`` on equal keys and add ``out_col``.
 
     ``out_col`` is the member id, or ``unknown`` when a key part is null or
     matches no member.  ``carry`` maps output columns to (member column,
     unknown member's value): the resolved member's attributes come along from
-    the same join.
+    the same join.  ``hot`` lists keys that many rows share.
     """
     tag = f"_{out_col}"
     carry = dict(carry or {})
@@ -86,6 +102,13 @@ def lookup(facts: DataFrame, dim: DataFrame, fact_keys: Sequence[Column], dim_ke
         missing = F.lit(False)
         for i in range(len(dim_keys)):
             missing = missing | F.col(f"{tag}_f{i}").isNull()
+        if hot:
+            keys = facts.sparkSession.createDataFrame(hot, d.select(*[f"{tag}_k{i}" for i in range(len(dim_keys))]).schema)
+            # No more members than hot keys, since a key has one member.
+            members = d.join(F.broadcast(keys), keys.columns).select(*[F.col(c).alias(f"{tag}_hot{c}") for c in d.columns])
+            f = f.join(F.broadcast(members), [F.col(f"{tag}_f{i}") == F.col(f"{tag}_hot{tag}_k{i}")
+                                              for i in range(len(dim_keys))], "left")
+            missing = missing | F.col(f"{tag}_hot{tag}_id").isNotNull()
         spread = (F.abs(F.xxhash64(*[F.col(c) for c in spread_by])) % NULL_KEY_SPREAD)
         f = f.withColumn(f"{tag}_miss", missing)
         f = f.withColumns({
@@ -98,6 +121,8 @@ def lookup(facts: DataFrame, dim: DataFrame, fact_keys: Sequence[Column], dim_ke
         cond = [F.col(f"{tag}_miss") == F.col(f"{tag}_dmiss")] + [
             F.col(f"{tag}_f{i}") == F.col(f"{tag}_k{i}") for i in range(len(dim_keys))]
         joined = f.join(d, cond, "left")
+        if hot:
+            joined = joined.withColumns({c: F.coalesce(F.col(f"{tag}_hot{c}"), F.col(c)) for c in d.columns if c != f"{tag}_dmiss"})
     matched = F.col(f"{tag}_id").isNotNull()
     out = joined.withColumns({
         out_col: F.coalesce(F.col(f"{tag}_id"), F.lit(unknown).cast("long")),
@@ -110,8 +135,9 @@ def lookup_key(facts: DataFrame, dim: DataFrame, spec, fk: str, unknown: int,
                broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Resolve one text dimension role (single or composite key)."""
     fact_keys = [F.nullif(F.col(spec.sources[k]), F.lit("")) for k in spec.keys]
-    return lookup(facts, dim, fact_keys, list(spec.keys), spec.id_col, fk, unknown,
-                  should_broadcast(dim, broadcast_rows))
+    small = should_broadcast(dim, broadcast_rows)
+    hot = {} if small else frequent_keys(facts, {fk: fact_keys})
+    return lookup(facts, dim, fact_keys, list(spec.keys), spec.id_col, fk, unknown, small, hot=hot.get(fk, ()))
 
 
 def lookup_dates(facts: DataFrame, dim_date: DataFrame, roles: Mapping[str, str], date_spec,
@@ -158,19 +184,22 @@ def build_fact(staged: DataFrame, dims: Mapping[str, DataFrame], spec: FactSpec,
     for dspec in spec.dimension_roles.values():
         needed |= {dspec.sources[k] for k in dspec.keys}
     facts = staged.select(*keep, *sorted(needed - set(keep)))
-    bc_dates = small(date_spec.table, dim_date)
+    tables = {fk: date_spec.table for fk in spec.date_roles} | {fk: d.table for fk, d in spec.dimension_roles.items()}
+    keys = {fk: [parse_date(F.col(src))] for fk, src in spec.date_roles.items()}
+    keys |= {fk: [F.nullif(F.col(d.sources[k]), F.lit("")) for k in d.keys] for fk, d in spec.dimension_roles.items()}
+    is_small = {table: small(table, dims[table]) for table in dict.fromkeys(tables.values())}
+    hot = frequent_keys(facts, {fk: parts for fk, parts in keys.items() if not is_small[tables[fk]]})
     date_sentinel = F.to_date(F.lit(date_spec.unknown))
-    for fk, src in spec.date_roles.items():
+    for fk in spec.date_roles:
         keep_keys = {name: (col, date_sentinel) for name, col in carry.get(fk, [])}
-        facts = lookup(facts, dim_date, [parse_date(F.col(src))], [date_spec.key], date_spec.id_col,
-                       fk, date_unknown, bc_dates, spread_by=keep, carry=keep_keys)
+        facts = lookup(facts, dim_date, keys[fk], [date_spec.key], date_spec.id_col, fk, date_unknown,
+                       is_small[date_spec.table], spread_by=keep, carry=keep_keys, hot=hot.get(fk, ()))
     for fk, dspec in spec.dimension_roles.items():
         dim = dims[dspec.table]
         unk = unknown_of(dspec.table, dim, {k: dspec.unknown[k] for k in dspec.keys}, dspec.id_col)
-        fact_keys = [F.nullif(F.col(dspec.sources[k]), F.lit("")) for k in dspec.keys]
         keep_keys = {name: (col, dspec.unknown[col]) for name, col in carry.get(fk, [])}
-        facts = lookup(facts, dim, fact_keys, list(dspec.keys), dspec.id_col, fk, unk,
-                       small(dspec.table, dim), spread_by=keep, carry=keep_keys)
+        facts = lookup(facts, dim, keys[fk], list(dspec.keys), dspec.id_col, fk, unk, is_small[dspec.table],
+                       spread_by=keep, carry=keep_keys, hot=hot.get(fk, ()))
     carried = [name for pairs in carry.values() for name, _ in pairs]
     return facts.select(
         *keep, *spec.foreign_keys, *carried,
