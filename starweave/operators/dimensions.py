@@ -290,6 +290,11 @@ def _sentinel_condition(specs) -> Column:
     return cond
 
 
+def _text_bytes() -> Column:
+    texts = F.concat("key", F.coalesce("attrs", F.array().cast("array<string>")))
+    return F.sum(F.octet_length(F.array_join(texts, "")).cast("long"))
+
+
 def first_members(ranked: DataFrame) -> DataFrame:
     """(dimension, key, attrs, _prio) of each member's first row, by ``_prio``, then ``_order``.
 
@@ -316,11 +321,12 @@ def add_members_long(candidates: DataFrame, existing_long: DataFrame, specs):
     (one row per partition and dimension) come back to the driver, which turns
     them into id offsets.  The returned members depend only on that written
     table, so appending them to the stored dimensions cannot change them.
-    Stats per table: members after the load, members added, the unknown id.
+    Stats per table: members after the load and the bytes of their texts, members
+    added, the unknown id.
     """
     spark = candidates.sparkSession
     stored = {r["dimension"]: r for r in existing_long.groupBy("dimension").agg(
-        F.count(F.lit(1)).alias("n"), F.max("id").alias("max_id"),
+        F.count(F.lit(1)).alias("n"), F.max("id").alias("max_id"), _text_bytes().alias("bytes"),
         F.max(F.when(_sentinel_condition(specs), F.col("id"))).alias("unknown_id")).collect()}
     sentinels = spark.createDataFrame(
         [(s.table, _sentinel_key(s), [s.unknown[a] for a in _spec_attr_names(s)]) for s in specs],
@@ -337,12 +343,12 @@ def add_members_long(candidates: DataFrame, existing_long: DataFrame, specs):
     tagged = materialize(tagged, "members").withColumn(
         "_local", F.col("_pos") - F.shiftleft(F.col("_part").cast("long"), 33))
     counts = (tagged.groupBy("_part", "dimension")
-                    .agg(F.count(F.lit(1)).alias("n"), F.min("_local").alias("first"),
+                    .agg(F.count(F.lit(1)).alias("n"), F.min("_local").alias("first"), _text_bytes().alias("bytes"),
                          F.max(F.when(F.col("_prio") == 0, F.col("_local"))).alias("sentinel_at"))
                     .collect())
     next_id = {s.table: int((stored.get(s.table) or {"max_id": 0})["max_id"] or 0) for s in specs}
     stats = {s.table: {"members": int(stored[s.table]["n"]) if s.table in stored else 0,
-                       "added": 0,
+                       "bytes": int(stored[s.table]["bytes"]) if s.table in stored else 0, "added": 0,
                        "unknown_id": stored[s.table]["unknown_id"] if s.table in stored else None}
              for s in specs}
     offsets = []
@@ -354,6 +360,7 @@ def add_members_long(candidates: DataFrame, existing_long: DataFrame, specs):
         next_id[r["dimension"]] = start + int(r["n"])
         stats[r["dimension"]]["added"] += int(r["n"])
         stats[r["dimension"]]["members"] += int(r["n"])
+        stats[r["dimension"]]["bytes"] += int(r["bytes"])
     offsets_df = spark.createDataFrame(
         offsets, "_part int, dimension string, _first long, _start long")
     members = (tagged.join(F.broadcast(offsets_df), ["_part", "dimension"])
@@ -368,22 +375,6 @@ def new_members_long(candidates: DataFrame, existing_long: DataFrame, specs) ->
     return add_members_long(candidates, existing_long, specs)[0]
 
 
-def dimension_stats(members_long: DataFrame, specs) -> dict[str, dict[str, int]]:
-    """Member count, unknown id and (with a boolean ``_new`` column) members added,
-    per dimension: one small aggregate to the driver."""
-    sentinel = _sentinel_condition(specs)
-    added = F.count_if(F.col("_new")) if "_new" in members_long.columns else F.lit(0)
-    rows = (members_long.groupBy("dimension")
-            .agg(F.count(F.lit(1)).alias("members"),
-                 F.max(F.when(sentinel, F.col("id"))).alias("unknown_id"),
-                 added.alias("added"))
-            .collect())
-    stats = {s.table: {"members": 0, "unknown_id": None, "added": 0} for s in specs}
-    stats.update({r["dimension"]: {"members": int(r["members"]), "unknown_id": r["unknown_id"],
-                                   "added": int(r["added"])} for r in rows})
-    return stats
-
-
 def build_dimensions(staged: DataFrame, specs, date_columns: Iterable[str] = (),
                      order_by: Iterable[str] = ("src_file", "src_line")) -> dict[str, DataFrame]:
     """Members of every dimension in ``specs`` for a new warehouse: unknown

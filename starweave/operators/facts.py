@@ -20,6 +20,8 @@ from starweave.functions.amounts import AMOUNT_TYPE, parse_amount
 from starweave.functions.dates import parse_date
 
 DEFAULT_BROADCAST_ROWS = 1_000_000
+# And at most this many bytes of text, so that nine lookups fit in every executor.
+BROADCAST_BYTES = 64 << 20
 # Keys with at least this share of all rows are looked up without a shuffle.
 HOT_SHARE = 0.005
 # Values that rows with a missing or frequent key are spread over; as days they are still dates.
@@ -58,11 +60,19 @@ def unknown_id(dim: DataFrame, keys: Mapping[str, object], id_col: str) -> int:
     return int(row[0])
 
 
+def fits_broadcast(stats: Mapping[str, int], broadcast_rows: int | None) -> bool:
+    """Whether a dimension with these counted members and bytes may be broadcast."""
+    return (broadcast_rows or 0) >= stats["members"] and stats["bytes"] <= BROADCAST_BYTES
+
+
 def should_broadcast(dim: DataFrame, broadcast_rows: int | None) -> bool:
-    """Broadcast only a dimension whose size was counted below the limit."""
+    """The same for a dimension that has not been counted yet."""
     if broadcast_rows is None or broadcast_rows <= 0:
         return False
-    return dim.limit(broadcast_rows + 1).count() <= broadcast_rows
+    texts = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in dim.dtypes if kind == "string"]
+    width = sum(texts, F.lit(0)).cast("long")
+    members, text_bytes = dim.limit(broadcast_rows + 1).agg(F.count(F.lit(1)), F.sum(width)).first()
+    return fits_broadcast({"members": members, "bytes": text_bytes or 0}, broadcast_rows)
 
 
 def frequent_keys(facts: DataFrame, keys: Mapping[str, Sequence[Column]],
@@ -159,7 +169,7 @@ def build_fact(staged: DataFrame, dims: Mapping[str, DataFrame], spec: FactSpec,
     """One fact per staged row with every foreign key resolved (never null),
     amounts as decimals (malformed text gives null) and text columns copied.
 
-    ``stats`` (member count and unknown id per dimension, as the member step
+    ``stats`` (member count, bytes and unknown id per dimension, as the member step
     reports them) saves one small query per dimension.  ``carry`` maps a
     foreign key to (output column, member column) pairs to keep the resolved
     member's business keys next to its id.
@@ -174,7 +184,7 @@ def build_fact(staged: DataFrame, dims: Mapping[str, DataFrame], spec: FactSpec,
 
     def small(table, dim):
         if stats is not None:
-            return broadcast_rows is not None and stats[table]["members"] <= broadcast_rows
+            return fits_broadcast(stats[table], broadcast_rows)
         return should_broadcast(dim, broadcast_rows)
 
     dim_date = dims[date_spec.table]

@@ -32,7 +32,7 @@ from starweave.functions.markers import MISSING_MARKERS, present
 from starweave.functions.text import normalize_header
 from starweave.operators.dimensions import (LONG_SCHEMA, DateDimensionSpec, add_members_long,
                                             from_long, member_rows, to_long)
-from starweave.operators.facts import (DEFAULT_BROADCAST_ROWS, build_fact, should_broadcast,
+from starweave.operators.facts import (DEFAULT_BROADCAST_ROWS, build_fact, fits_broadcast, should_broadcast,
                                        skip_conflicts)
 from starweave.operators.staging import stage_rows, union_by_name
 from starweave.plans import claims
@@ -196,7 +196,7 @@ def load_facts(staged: DataFrame, warehouse: ParquetWarehouse, load_id: str,
 
 def publish_facts(warehouse: ParquetWarehouse, load_id: str, star: StarSpec = CLAIMS_STAR) -> None:
     staged = warehouse.read_partition(STAGED_FACTS, LOAD_ID, load_id)
-    warehouse.replace_partition(staged.select(*star.fact.columns), star.fact.table, LOAD_ID, load_id)
+    warehouse.publish_partition(staged.select(*star.fact.columns), star.fact.table, LOAD_ID, load_id)
 
 
 def load_star(staged: DataFrame, warehouse: ParquetWarehouse, load_id: str,
@@ -253,7 +253,7 @@ def resolve_facts(facts: DataFrame, dims: Mapping[str, DataFrame], star: StarSpe
         dim = dims[spec.table].select(F.col(spec.id_col).alias(f"_{fk}_id"),
                                       *[F.col(dc).alias(name) for name, dc in cols])
         if stats is not None:
-            small = broadcast_rows is not None and stats[spec.table]["members"] <= broadcast_rows
+            small = fits_broadcast(stats[spec.table], broadcast_rows)
         else:
             small = should_broadcast(dims[spec.table], broadcast_rows)
         if small:

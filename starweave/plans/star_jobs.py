@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starweave.functions.dates import parse_date, utc_instant
 from starweave.functions.text import normalize_header
 from starweave.operators.dimensions import build_dimensions, to_long
-from starweave.operators.facts import DEFAULT_BROADCAST_ROWS, should_broadcast
+from starweave.operators.facts import DEFAULT_BROADCAST_ROWS, fits_broadcast, should_broadcast
 from starweave.plans import claims
 from starweave.plans.common import SUM_TYPE
 from starweave.plans.files import delivered_csv_files
@@ -123,7 +123,7 @@ def broker_loss_ratio_by_year(spark: SparkSession, tables_dir: str) -> DataFrame
 def _small(dims, table: str, stats=None) -> bool:
     """Whether a dimension's counted size allows broadcasting it."""
     if stats is not None:
-        return stats[table]["members"] <= DEFAULT_BROADCAST_ROWS
+        return fits_broadcast(stats[table], DEFAULT_BROADCAST_ROWS)
     return should_broadcast(dims[table], DEFAULT_BROADCAST_ROWS)
 
 

@@ -2,11 +2,13 @@
 
 ``ParquetWarehouse`` keeps one Parquet folder per table under a root folder.
 Dimensions are appended to; facts are written per ``load_id`` partition, so a
-rerun of a load replaces exactly its own facts.
+rerun of a load replaces exactly its own facts, and only once the new ones are complete.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +24,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder within one file system, making the folders above its new place."""
+    jvm = spark.sparkContext._jvm
+    old, new = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
+    fs = old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(new.getParent())
+    if fs.exists(new) or not fs.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
 class ParquetWarehouse:
     """A folder of Parquet tables."""
 
@@ -56,6 +68,31 @@ class ParquetWarehouse:
 
     def replace_partition(self, df: DataFrame, name: str, column: str, value: str) -> None:
         """Write ``df`` as the ``column=value`` partition of table ``name``,
-        replacing that partition only (readers of the table see ``column``)."""
+        replacing that partition only (readers of the table see ``column``).
+        The old rows go before the new ones are written: for tables that one load
+        uses alone."""
         df = df.drop(column) if column in df.columns else df
         df.write.mode("overwrite").parquet(f"{self.path(name)}/{column}={value}")
+
+    def publish_partition(self, df: DataFrame, name: str, column: str, value: str) -> None:
+        """The same for a table that others read: the old rows stay until the new ones
+        are complete.
+
+        New rows are written beside the partition, which two renames then exchange.  A
+        failure at any point leaves the old rows in place.  What was replaced is kept
+        under ``_replaced`` in the table's folder, which readers skip; whoever runs the
+        warehouse decides when it may go.
+        """
+        df = df.drop(column) if column in df.columns else df
+        target, version = f"{self.path(name)}/{column}={value}", f"{value}-{uuid.uuid4().hex}"
+        fresh, old = f"{self.path(name)}/_incoming/{version}", f"{self.path(name)}/_replaced/{version}"
+        df.write.parquet(fresh)
+        replaces = path_exists(self.spark, target)
+        if replaces:
+            rename(self.spark, target, old)
+        try:
+            rename(self.spark, fresh, target)
+        except Exception:
+            if replaces:
+                rename(self.spark, old, target)
+            raise
