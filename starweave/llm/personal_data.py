@@ -34,6 +34,7 @@ SKIP_AGREEMENT = 4.0
 # neighbours add; the upper, with two neighbours against it, stays below one skip edge.
 LEAST_AGAINST, MOST_AGAINST = 1.0, 3.0
 MIN_SHARED = 6  # characters that make two tokens similar
+LONG_FORM = 64  # characters from which on similar tokens are found by their halves
 MIN_USER = 3  # characters of a user name that is repeated exactly
 MAX_DIGITS = 19
 MAX_SWEEPS = 20
@@ -122,6 +123,14 @@ def _shortened(form: str) -> set[str]:
     return {form, *(form[:i] + form[i + 1:] for i in range(len(form)))}
 
 
+def _halves(form: str, length: int) -> Iterator[tuple[int, int, str]]:
+    """Both ends of a form, as long as the halves of one of ``length``.  Forms one edit
+    apart share an end, which takes little memory however long they are."""
+    half = length // 2
+    yield length, 0, form[:half]
+    yield length, 1, form[half - length:]
+
+
 def _one_edit(a: str, b: str) -> bool:
     """Whether one inserted, missing or replaced character at most tells two forms apart."""
     if len(a) > len(b):
@@ -135,7 +144,7 @@ class _Known:
 
     def __init__(self, text: str, spans: list[Span]):
         self.exact: dict[str, dict[str, int]] = defaultdict(dict)
-        self.near: dict[str, set[str]] = defaultdict(set)
+        self.near: dict[str | tuple[int, int, str], set[str]] = defaultdict(set)
         slips = set()
         for n, (kind, start, end) in enumerate(spans):
             value = text[start:end].lower()
@@ -153,17 +162,21 @@ class _Known:
                 # One match of each kind is enough to tie a repeat to.
                 self.exact[form].setdefault(kind, n)
         for form in slips:
-            for short in _shortened(form):
-                self.near[short].add(form)
-        self.lengths = {len(form) + d for form in slips for d in (-1, 0, 1)}
+            for key in _halves(form, len(form)) if len(form) > LONG_FORM else _shortened(form):
+                self.near[key].add(form)
+        self.lengths = set(map(len, slips))
 
     def matches(self, form: str) -> set[int]:
         """Numbers of the matches that ``form`` repeats, or else of those one edit away."""
         if form in self.exact:
             return set(self.exact[form].values())
-        if len(form) < MIN_SHARED or len(form) not in self.lengths:
+        lengths = self.lengths.intersection(range(len(form) - 1, len(form) + 2))
+        if len(form) < MIN_SHARED or not lengths:
             return set()
-        return {n for short in _shortened(form) for known in self.near.get(short, ())
+        keys = [key for length in lengths if length > LONG_FORM for key in _halves(form, length)]
+        if min(lengths) <= LONG_FORM:
+            keys += _shortened(form)
+        return {n for key in keys for known in self.near.get(key, ())
                 if _one_edit(form, known) for n in self.exact[known].values()}
 
 

@@ -60,6 +60,19 @@ def test_similar_forms_are_linked():
     assert mentions("Write to anna@mail.example.com. Yours, anna", {}) == [("email_mention", "anna")]
 
 
+def test_slips_in_long_names_are_found_in_linear_memory():
+    # A user name of random letters made up for the test.
+    rng = random.Random(6)
+    user = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=1_000_000))
+    slips = [user[:-1], "x" + user, user[:500_000] + "?" + user[500_001:], user[:7] + user[8:]]
+    text = f"{user}@mail.example.com " + " and ".join(slips) + f" but not {user[2:]}"
+    assert mentions(text, {}) == [("email_mention", slip) for slip in slips]
+    for length in (63, 64, 65, 66):
+        form = user[:length]
+        assert mentions(f"{form}@mail.example.com {form[1:]} {form[:-1]}x y{form} {form[:20]}{form[22:]}", {}) == [
+            ("email_mention", form[1:]), ("email_mention", form[:-1] + "x"), ("email_mention", "y" + form)]
+
+
 def test_clean_and_odd_texts_have_no_spans(odd_docs, no_docs):
     rows = find_personal_data(odd_docs).collect()
     assert len(rows) == odd_docs.count() and not any(r["pattern_spans"] or r["linked_spans"] for r in rows)
