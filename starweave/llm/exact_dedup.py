@@ -168,7 +168,7 @@ def mark_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             if c not in added and (keep_text or c != text_col)]
     key = F.col(f"`{id_col}`")
     marked = (docs.withColumn("text_sha256", text_digest(F.col(f"`{text_col}`")))
-                  .select(*rest, "text_sha256").join(groups, "text_sha256", "left")
+                  .select(*rest, "text_sha256").join(groups.drop("keep_rows"), "text_sha256", "left")
                   .withColumn("keep_id", F.when(F.col("group_size").isNull(), key)
                                           .otherwise(F.col("keep_id")))
                   .withColumn("group_size", F.coalesce("group_size", F.lit(1).cast("long")))

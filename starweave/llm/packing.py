@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
+from starweave.llm.names import unused
 from starweave.llm.token_counts import byte_letters
 
 MAX_TOKENS = 4096
@@ -132,6 +133,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, text_col:
     rest = [c for c in docs.columns if c != text_col and c not in names]
     schema = StructType([docs.schema[c] for c in rest] + added)
     limit = max_tokens * window_sequences
+    held_text = unused(rest, "text")
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _shared_encoder(tokenizer_path)
@@ -153,8 +155,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, text_col:
             return pd.DataFrame(out, columns=rest + names, dtype=object)
 
         for batch in batches:
-            texts = batch["_text"].tolist()
-            rows = batch.drop(columns="_text").astype(object)
+            texts = batch[held_text].tolist()
+            rows = batch.drop(columns=held_text).astype(object)
             rows = rows.where(rows.notna(), None).itertuples(index=False, name=None) if rest else iter([()] * len(texts))
             for row, ids in zip(rows, map(encoder.encode, texts)):
                 ids += ending
@@ -170,7 +172,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, text_col:
         if window:
             yield flush()
 
-    text = F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("_text")
+    text = F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias(held_text)
     return docs.select(*[F.col(f"`{c}`") for c in rest], text).mapInPandas(pack, schema)
 
 

@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starweave.llm.names import unused
 from starweave.operators.components import connected_components
 from starweave.session import materialize
 
@@ -188,12 +189,13 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     smallest id.  Ids may be null or repeat; unlike texts stay whatever their ids."""
     prints, named = _fingerprint_groups(docs, id_col, text_col, words, reach)
     first = F.struct(F.col("first_id").isNull(), F.col("first_id").alias("id"), "fingerprint")
+    leader, leader_print, own_print = (unused(docs.columns, n) for n in ("_leader", "_leader_print", "_print"))
     leaders = (named.groupBy("component").agg(F.min(first).alias("first"))
-                    .select(F.col("first.id").alias("_leader"), F.col("first.fingerprint").alias("_leader_print")))
-    key = F.col(f"`{id_col}`").eqNullSafe(F.col("_leader"))
+                    .select(F.col("first.id").alias(leader), F.col("first.fingerprint").alias(leader_print)))
+    key = F.col(f"`{id_col}`").eqNullSafe(F.col(leader))
     if prints.groupBy("id").count().where("count > 1").isEmpty():
         return docs.join(leaders, key, "left_semi")
     # An id that repeats does not tell which of its texts leads a group.
-    marked = docs.withColumn("_print", fingerprint_column(F.col(f"`{text_col}`"), words))
-    kept = marked.join(leaders, key & (F.col("_print") == F.col("_leader_print")), "left_semi")
-    return kept.dropDuplicates([id_col, "_print"]).drop("_print")
+    marked = docs.withColumn(own_print, fingerprint_column(F.col(f"`{text_col}`"), words))
+    kept = marked.join(leaders, key & (F.col(own_print) == F.col(leader_print)), "left_semi")
+    return kept.dropDuplicates([id_col, own_print]).drop(own_print)
