@@ -8,11 +8,13 @@ windows are partitioned by a business key, never over the whole table.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starweave.plans.common import SUM_TYPE, amount, day, month_start, text, total
+from starweave.plans.quality import dedupe_extract
 from starweave.session import materialize
 from starweave.sources.tables import layout_columns, read_table
 
@@ -462,3 +464,45 @@ def suspected_double_payments(spark: SparkSession, tables_dir: str) -> DataFrame
                 .select("SINISTRE", "CODEGARA", "amount", "payments",
                         (F.col("amount") * (F.col("payments") - 1)).cast(SUM_TYPE).alias("excess"),
                         "first_entered", "last_entered"))
+
+
+# Names of a claim's events, in their order on one day.
+CLAIM_EVENTS = (("OPENED", "claim_openings", "SINISTRE", "DATE_CREATION_OUVERTURE"),
+                ("PAID", "claim_payments", "SINISTRE", "DATESAIS"),
+                ("CLOSED", "claim_closures", "NUMESINI", "DATE_CLOTURE"),
+                ("REOPENED", "claim_reopenings", "NUMESINI", "DATE_REOUVERTURE"))
+
+
+def claim_process_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ways that claims take from event to event, how many take each and for how long.
+
+    Repeated events of a claim on one day count once, so a claim with many
+    payments stays a short list of days.
+    """
+    def events(order, name, table, claim, date):
+        rows = read_table(spark, tables_dir, table).select(
+            text(claim).alias("claim_no"), day(date).alias("d"), F.lit(order).alias("ord"), F.lit(name).alias("event"))
+        return rows.where((F.trim("claim_no") != "") & F.col("d").isNotNull())
+
+    steps = reduce(DataFrame.unionByName, [events(i, *e) for i, e in enumerate(CLAIM_EVENTS)]).distinct()
+    claims = steps.groupBy("claim_no").agg(F.array_sort(F.collect_list(F.struct("d", "ord", "event"))).alias("steps"),
+                                           F.date_diff(F.max("d"), F.min("d")).alias("days"))
+    changes = F.filter("steps", lambda s, i: (i == 0) | (s["event"] != F.get("steps.event", i - 1)))
+    paths = claims.select(F.array_join(F.transform(changes, lambda s: s["event"]), ">").alias("path"), "days")
+    return paths.groupBy("path").agg(F.count(F.lit(1)).alias("claims"), F.median("days").alias("median_days"))
+
+
+def self_approved_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments that one person entered, validated or signed in more than one role."""
+    payments = dedupe_extract(read_table(spark, tables_dir, "claim_payments"))
+    payments = payments.where(~F.coalesce(F.col("STATUT_REG").isin("REJETE", "ANNULE"), F.lit(False)))
+    user = lambda c: F.nullif(F.upper(F.trim(text(c))), F.lit(""))
+    roles = {"entered": "UTILSAIS", "validated": "UTILVALI", "signed": "UTILSIGN"}
+    named = payments.select("src_file", "src_line", text("SINISTRE").alias("claim_no"),
+                            *[user(c).alias(role) for role, c in roles.items()], amount("MNT_REGLEMENT").alias("amount"))
+    # Of three users two are equal, or none.
+    same = F.when(F.col("entered").isin(F.col("validated"), F.col("signed")), F.col("entered")).when(
+        F.col("validated") == F.col("signed"), F.col("validated"))
+    return named.withColumn("user_id", same).where(F.col("user_id").isNotNull()).select(
+        "src_file", "src_line", "claim_no", "user_id",
+        *[F.coalesce(F.col(role) == F.col("user_id"), F.lit(False)).alias(role) for role in roles], "amount")

@@ -84,8 +84,15 @@ class ParquetWarehouse:
         warehouse decides when it may go.
         """
         df = df.drop(column) if column in df.columns else df
-        target, version = f"{self.path(name)}/{column}={value}", f"{value}-{uuid.uuid4().hex}"
-        fresh, old = f"{self.path(name)}/_incoming/{version}", f"{self.path(name)}/_replaced/{version}"
+        self._exchange(df, self.path(name), f"{column}={value}", value)
+
+    def publish_table(self, df: DataFrame, name: str) -> None:
+        """Replace a whole table in the same way."""
+        self._exchange(df, self.root, name, name)
+
+    def _exchange(self, df: DataFrame, folder: str, place: str, label: str) -> None:
+        target, version = f"{folder}/{place}", f"{label}-{uuid.uuid4().hex}"
+        fresh, old = f"{folder}/_incoming/{version}", f"{folder}/_replaced/{version}"
         df.write.parquet(fresh)
         replaces = path_exists(self.spark, target)
         if replaces:
