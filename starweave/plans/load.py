@@ -171,7 +171,7 @@ def load_facts(staged: DataFrame, warehouse: ParquetWarehouse, load_id: str,
                star: StarSpec = CLAIMS_STAR, conflict_key: Sequence[str] | None = None,
                broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
                stats: Mapping[str, Mapping[str, int]] | None = None,
-               lineage: Sequence[str] = LINEAGE) -> dict[str, int]:
+               lineage: Sequence[str] = LINEAGE, publish: bool = True) -> dict[str, int]:
     """Resolve staged rows, store them as staged facts, then publish the partition."""
     dims = read_dimensions(warehouse, star)
     facts = build_fact(staged, dims, star.fact, star.dates, keep=lineage,
@@ -189,7 +189,8 @@ def load_facts(staged: DataFrame, warehouse: ParquetWarehouse, load_id: str,
     written = int(obs.get.get("facts_written") or 0)
     if conflict_key:
         attempted = int(attempt_obs.get.get("facts_attempted") or 0)
-    publish_facts(warehouse, load_id, star)
+    if publish:
+        publish_facts(warehouse, load_id, star)
     return {"facts_attempted": written if attempted is None else attempted,
             "facts_written": written}
 
@@ -203,14 +204,15 @@ def load_star(staged: DataFrame, warehouse: ParquetWarehouse, load_id: str,
               star: StarSpec = CLAIMS_STAR, conflict_key: Sequence[str] | None = None,
               strict: bool = False, tables: Sequence[str] = EXTRACT_TABLES,
               broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
-              lineage: Sequence[str] = LINEAGE, order_by: Sequence[str] | None = None) -> LoadResult:
+              lineage: Sequence[str] = LINEAGE, order_by: Sequence[str] | None = None,
+              publish: bool = True) -> LoadResult:
     """Full or incremental load of staged rows into ``warehouse`` under ``load_id``.
 
     ``strict`` fails the load, before any member or fact is written, when a present
     date or amount is malformed.  ``conflict_key`` (fact columns) skips a fact
     whose key repeats an earlier row's or a stored fact's.  ``order_by``
     (default: the lineage) decides which row is a key's first: it supplies a
-    new member's attributes.
+    new member's attributes.  Without ``publish`` the facts stay staged.
     """
     report = stage_load(staged, warehouse, load_id, star, tables, count_bad_dates=strict)
     if strict and (report["malformed_dates"] or report["malformed_amounts"]):
@@ -223,7 +225,7 @@ def load_star(staged: DataFrame, warehouse: ParquetWarehouse, load_id: str,
         report[f"added_{table}"] = st["added"]
         report[f"members_{table}"] = st["members"]
     report.update(load_facts(staged, warehouse, load_id, star, conflict_key, broadcast_rows, stats,
-                             lineage))
+                             lineage, publish))
     return LoadResult(warehouse, load_id, report, stats, tuple(lineage))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starweave.plans.common import SUM_TYPE, amount, day, month_start, text, total
@@ -355,16 +355,19 @@ def doubtful_claims_by_broker(spark: SparkSession, tables_dir: str) -> DataFrame
     return per_code.withColumn("doubtful_share", F.col("doubtful") / F.col("claims"))
 
 
+def dated_payments(payments: DataFrame, last_year: int, *keep: Column) -> DataFrame:
+    """(occ_year, dev_year, amt) and ``keep`` of the payments that a triangle counts."""
+    rows = payments.select(day("DATE_SURVENANCE").alias("occ"), day("DATESAIS").alias("pay"),
+                           amount("MNT_REGLEMENT").alias("amt"), *keep)
+    rows = rows.withColumns({"occ_year": F.year("occ"), "dev_year": F.year("pay") - F.year("occ")})
+    return rows.where(F.col("occ_year").isNotNull() & F.col("pay").isNotNull() & F.col("amt").isNotNull()
+                      & (F.col("dev_year") >= 0) & (F.col("pay") <= F.lit(f"{last_year}-12-31").cast("date"))).drop("occ", "pay")
+
+
 def paid_development_triangle(spark: SparkSession, tables_dir: str,
                               last_year: int = LAST_DEVELOPMENT_YEAR) -> DataFrame:
     """Cumulative paid triangle by occurrence year and development year."""
-    p = read_table(spark, tables_dir, "claim_payments")
-    rows = p.select(day("DATE_SURVENANCE").alias("occ"), day("DATESAIS").alias("pay"),
-                    amount("MNT_REGLEMENT").alias("amt"))
-    rows = rows.select(F.year("occ").alias("occ_year"),
-                       (F.year("pay") - F.year("occ")).alias("dev_year"), "amt", "pay")
-    kept = rows.where(F.col("occ_year").isNotNull() & F.col("pay").isNotNull() & F.col("amt").isNotNull()
-                      & (F.col("dev_year") >= 0) & (F.col("pay") <= F.lit(f"{last_year}-12-31").cast("date")))
+    kept = dated_payments(read_table(spark, tables_dir, "claim_payments"), last_year)
     cells = kept.groupBy("occ_year", "dev_year").agg(total(F.col("amt")).alias("paid"))
     grid = (kept.select("occ_year").distinct()
                 .where(F.col("occ_year") <= last_year)
