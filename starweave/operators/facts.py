@@ -11,7 +11,8 @@ over many partitions instead of all hashing to one.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,13 +32,23 @@ NULL_KEY_SPREAD = 1 << 20
 @dataclass(frozen=True)
 class FactSpec:
     """Fact layout: date roles, dimension roles, amounts and text columns, each
-    mapped to the staged column that feeds it."""
+    mapped to the staged column that feeds it.  An amount in ``sums`` adds up several
+    staged columns; a missing one counts as zero unless all are."""
 
     table: str
     date_roles: Mapping[str, str]
     dimension_roles: Mapping[str, object]
     amounts: Mapping[str, str]
     texts: Mapping[str, str]
+    sums: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
+
+    @property
+    def amount_sources(self) -> tuple[str, ...]:
+        return tuple(self.amounts.values()) + tuple(c for parts in self.sums.values() for c in parts)
+
+    @property
+    def measures(self) -> tuple[str, ...]:
+        return tuple(self.amounts) + tuple(self.sums)
 
     @property
     def foreign_keys(self) -> tuple[str, ...]:
@@ -45,7 +56,7 @@ class FactSpec:
 
     @property
     def columns(self) -> tuple[str, ...]:
-        return self.foreign_keys + tuple(self.amounts) + tuple(self.texts)
+        return self.foreign_keys + self.measures + tuple(self.texts)
 
 
 def unknown_id(dim: DataFrame, keys: Mapping[str, object], id_col: str) -> int:
@@ -161,6 +172,13 @@ def lookup_dates(facts: DataFrame, dim_date: DataFrame, roles: Mapping[str, str]
     return facts
 
 
+def add_amounts(columns: Sequence[str]) -> Column:
+    """Sum of amount texts, null when none of them is an amount."""
+    parts = [parse_amount(F.col(c), AMOUNT_TYPE) for c in columns]
+    total = reduce(lambda a, b: a + b, [F.coalesce(p, F.lit(0).cast(AMOUNT_TYPE)) for p in parts])
+    return F.when(F.coalesce(*parts).isNotNull(), total)
+
+
 def build_fact(staged: DataFrame, dims: Mapping[str, DataFrame], spec: FactSpec, date_spec,
                keep: Iterable[str] = ("src_file", "src_line"),
                broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
@@ -190,7 +208,7 @@ def build_fact(staged: DataFrame, dims: Mapping[str, DataFrame], spec: FactSpec,
     dim_date = dims[date_spec.table]
     date_unknown = unknown_of(date_spec.table, dim_date,
                               {date_spec.key: F.to_date(F.lit(date_spec.unknown))}, date_spec.id_col)
-    needed = set(spec.date_roles.values()) | set(spec.amounts.values()) | set(spec.texts.values())
+    needed = set(spec.date_roles.values()) | set(spec.amount_sources) | set(spec.texts.values())
     for dspec in spec.dimension_roles.values():
         needed |= {dspec.sources[k] for k in dspec.keys}
     facts = staged.select(*keep, *sorted(needed - set(keep)))
@@ -214,6 +232,7 @@ def build_fact(staged: DataFrame, dims: Mapping[str, DataFrame], spec: FactSpec,
     return facts.select(
         *keep, *spec.foreign_keys, *carried,
         *[parse_amount(F.col(src), AMOUNT_TYPE).alias(c) for c, src in spec.amounts.items()],
+        *[add_amounts(parts).alias(c) for c, parts in spec.sums.items()],
         *[F.col(src).alias(c) for c, src in spec.texts.items()])
 
 

@@ -55,6 +55,8 @@ class StarSpec:
     dimensions: tuple
     fact: object
     loaded_columns: tuple[str, ...]
+    # Business keys of a resolved fact: (output column, foreign key, member column).
+    resolved_keys: tuple[tuple[str, str, str], ...] = ()
 
     @property
     def all_dimensions(self) -> tuple:
@@ -62,7 +64,8 @@ class StarSpec:
 
 
 CLAIMS_STAR = StarSpec(dates=claims.DIM_DATE, dimensions=claims.DIMENSIONS,
-                       fact=claims.FAIT_SINISTRE, loaded_columns=claims.LOADED_COLUMNS)
+                       fact=claims.FAIT_SINISTRE, loaded_columns=claims.LOADED_COLUMNS,
+                       resolved_keys=claims.RESOLVED_KEY_COLUMNS)
 
 
 LINEAGE = ("src_file", "src_line")
@@ -113,7 +116,7 @@ def _date_columns(star: StarSpec) -> list[str]:
 
 
 def _amount_columns(star: StarSpec) -> list[str]:
-    return list(star.fact.amounts.values())
+    return list(star.fact.amount_sources)
 
 
 def stage_load(staged: DataFrame, warehouse: ParquetWarehouse, load_id: str, star: StarSpec = CLAIMS_STAR,
@@ -233,9 +236,8 @@ def resolved_key_columns(star: StarSpec = CLAIMS_STAR) -> dict[str, list[tuple[s
     """Per foreign key, the (output column, member column) pairs of the business
     keys a resolved fact shows."""
     out: dict[str, list[tuple[str, str]]] = {}
-    if star is CLAIMS_STAR:
-        for name, fk, dim_col in claims.RESOLVED_KEY_COLUMNS:
-            out.setdefault(fk, []).append((name, dim_col))
+    for name, fk, dim_col in star.resolved_keys:
+        out.setdefault(fk, []).append((name, dim_col))
     return out
 
 
@@ -245,9 +247,7 @@ def resolve_facts(facts: DataFrame, dims: Mapping[str, DataFrame], star: StarSpe
                   broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Replace each foreign key of ``facts`` by its member's business key(s)."""
     out = facts
-    by_role = {}
-    for name, fk, dim_col in claims.RESOLVED_KEY_COLUMNS:
-        by_role.setdefault(fk, []).append((name, dim_col))
+    by_role = resolved_key_columns(star)
     role_dims = {fk: star.dates for fk in star.fact.date_roles}
     role_dims.update(star.fact.dimension_roles)
     for fk, cols in by_role.items():
@@ -261,14 +261,12 @@ def resolve_facts(facts: DataFrame, dims: Mapping[str, DataFrame], star: StarSpe
         if small:
             dim = F.broadcast(dim)
         out = out.join(dim, out[fk] == dim[f"_{fk}_id"], "left").drop(f"_{fk}_id")
-    names = [n for n, _, _ in claims.RESOLVED_KEY_COLUMNS]
-    return out.select(*keep, *names, *star.fact.amounts, *star.fact.texts)
+    names = [n for n, _, _ in star.resolved_keys]
+    return out.select(*keep, *names, *star.fact.measures, *star.fact.texts)
 
 
 def resolved_columns(star: StarSpec = CLAIMS_STAR, lineage: Sequence[str] = LINEAGE) -> list[str]:
-    keys = [name for pairs in resolved_key_columns(star).values() for name, _ in pairs]
-    order = [n for n, _, _ in claims.RESOLVED_KEY_COLUMNS if n in keys]
-    return [*lineage, *order, *star.fact.amounts, *star.fact.texts]
+    return [*lineage, *[name for name, _, _ in star.resolved_keys], *star.fact.measures, *star.fact.texts]
 
 
 def resolved_load(result: LoadResult, star: StarSpec = CLAIMS_STAR) -> DataFrame:
