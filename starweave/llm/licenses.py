@@ -4,7 +4,7 @@ A text is normalised to lower-case words, whatever its line breaks, and windows
 of it are compared with each template by the Dice coefficient over word bigrams.
 A window that takes in one more bigram of the template never gets less like it,
 and one more other bigram never makes it more like it.  So the best window begins
-where a run of template bigrams begins and ends where one ends, and no others are
+where a run of template bigrams begins and ends with one of them, and no others are
 compared.  Sets of sizes a and b reach a coefficient d only if they share at least
 b * d / (2 - d) bigrams; windows with fewer are left out before they are compared.
 """
@@ -12,12 +12,14 @@ b * d / (2 - d) bigrams; windows with fewer are left out before they are compare
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starweave.functions.arrays import once
+from starweave.llm.names import unused
+
 MIN_DICE = 0.8
 
 # Public licence notices as projects state them in a line or a file header.
@@ -58,14 +60,18 @@ TEMPLATES = _with_full_texts(NOTICES)
 def bigrams(text: Column) -> Column:
     """Pairs of neighbouring words of a text in lower case, in their order."""
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    return _bound(words, lambda ws: F.zip_with(F.slice(ws, 1, F.greatest(F.size(ws) - 1, F.lit(0))),
-                                               F.slice(ws, 2, F.greatest(F.size(ws) - 1, F.lit(0))),
-                                               lambda a, b: F.concat_ws(" ", a, b)))
+    return once(words, lambda ws: F.zip_with(F.slice(ws, 1, F.greatest(F.size(ws) - 1, F.lit(0))),
+                                             F.slice(ws, 2, F.greatest(F.size(ws) - 1, F.lit(0))),
+                                             lambda a, b: F.concat_ws(" ", a, b)))
 
 
-def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
+def _earlier(pairs: Column) -> Column:
+    """Place of each bigram's previous occurrence in the text, -1 for the first."""
+    def linked(places: Column) -> Column:
+        return F.transform(places, lambda p, k: F.struct(p["at"].alias("at"), F.when(
+            (k > 0) & (F.get(places, k - 1)["pair"] == p["pair"]), F.get(places, k - 1)["at"]).otherwise(-1).alias("before")))
+    places = F.transform(pairs, lambda pair, i: F.struct(pair.alias("pair"), i.alias("at")))
+    return F.transform(F.sort_array(once(F.sort_array(places), linked)), lambda p: p["before"])
 
 
 def _template_bigrams(text: str) -> list[str]:
@@ -77,29 +83,45 @@ def _least_shared(own: set[str], min_dice: float) -> int:
     return max(1, math.ceil(len(own) * min_dice / (2 - min_dice) - 1e-9))
 
 
-def _best_dice(pairs: Column, template: list[str], min_dice: float) -> Column:
-    """Likeness of the window of ``pairs`` most like a template; null below ``min_dice``."""
+def _among(pairs: str, own: set[str]) -> str:
+    """SQL text telling for each of ``pairs`` whether it is in ``own``.  Bigrams are words of letters
+    and digits, so they need no escapes; Spark reads one text much faster than thousands of values."""
+    return f"transform({pairs}, pair -> pair IN ({', '.join(repr(b) for b in sorted(own))}))"
+
+
+def _best_dice(pairs: str, earlier: Column, template: list[str], min_dice: float) -> Column:
+    """Likeness of the window of column ``pairs`` most like a template; null below ``min_dice``.
+
+    From each begin the window grows word by word.  A bigram is new to it if its previous
+    occurrence lies before the begin, so two counts and the best likeness are all that is kept.
+    """
     own = set(template)
     least = _least_shared(own, min_dice)
     # Room for other words in between, and for repeated ones.
     longest = math.ceil(len(template) * (2 - min_dice) / min_dice) + 2
-    known = lambda pair: pair.isin(sorted(own))
 
-    def windows(hits: Column) -> Column:
-        # A run's first and last bigram, as (place in the text, number among the hits).
-        place = lambda p, k: F.struct(p.alias("at"), k.alias("nth"))
+    def grow(seen: Column, shared: Column) -> Column:
+        return F.struct((seen["every"] + 1).alias("every"), (seen["shared"] + shared).alias("shared"),
+                        F.greatest(seen["best"], dice(seen)).alias("best"))
+
+    def dice(seen: Column) -> Column:
+        return 2.0 * seen["shared"] / (seen["every"] + len(own))
+
+    def best(places: Column, hits: Column) -> Column:
         begins = F.array_compact(F.transform(hits, lambda p, k: F.when(
-            ((k == 0) | (F.get(hits, k - 1) != p - 1)) & (F.get(hits, k + (least - 1)) < p + longest), place(p, k))))
-        ends = F.array_compact(F.transform(hits, lambda p, k: F.when(
-            ((k == F.size(hits) - 1) | (F.get(hits, k + 1) != p + 1)) & (k >= least - 1), place(p, k))))
-        return _bound(ends, lambda last: F.flatten(F.transform(begins, lambda b: F.transform(
-            F.filter(last, lambda e: (e["nth"] - b["nth"] >= least - 1) & (e["at"] - b["at"] < longest)),
-            lambda e: F.array_distinct(F.slice(pairs, b["at"] + 1, e["at"] - b["at"] + 1))))))
+            ((k == 0) | (F.get(hits, k - 1) != p - 1)) & (F.get(hits, k + (least - 1)) < p + longest), p)))
+        nothing = F.struct(F.lit(0).alias("every"), F.lit(0).alias("shared"), F.lit(0.0).alias("best"))
+        return F.array_max(F.transform(begins, lambda begin: F.aggregate(
+            F.filter(F.slice(places, begin + 1, F.lit(longest)), lambda place: place < begin * 2), nothing,
+            lambda seen, place: grow(seen, place.bitwiseAND(1)), lambda seen: F.greatest(seen["best"], dice(seen)))))
+
+    def compared(known: Column) -> Column:
+        hits = F.array_compact(F.transform(known, lambda k, i: F.when(k, i)))
+        # One number a place: twice its previous occurrence, and one more for the template's bigrams.
+        places = F.zip_with(earlier, known, lambda e, k: e * 2 + k.cast("int"))
+        return once(hits, lambda hits: F.when(F.size(hits) >= least, once(places, lambda places: best(places, hits))))
 
-    hits = F.array_compact(F.transform(pairs, lambda pair, i: F.when(known(pair), i)))
-    dice = F.transform(_bound(hits, lambda h: F.when(F.size(h) >= least, windows(h))),
-                       lambda w: 2.0 * F.size(F.filter(w, known)) / (F.size(w) + len(own)))
-    return F.array_max(F.filter(dice, lambda d: d >= min_dice))
+    return once(once(F.expr(_among(pairs, own)), compared), lambda found: F.when(found >= min_dice, found))
 
 
 def scan_licenses(docs: DataFrame, text_col: str = "text", templates: dict[str, tuple[str, ...]] = TEMPLATES,
@@ -117,14 +139,15 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", templates: dict[str,
     for own in (set(t) for texts in known.values() for t in texts):
         telling |= set(sorted(own, key=lambda b: (-len(b), b))[:len(own) - _least_shared(own, min_dice) + 1])
 
-    def stated(pairs: Column) -> Column:
+    def stated(earlier: Column) -> Column:
         found = [F.struct(F.lit(name).alias("license"),
-                          F.array_max(F.array(*[_best_dice(pairs, t, min_dice) for t in texts])).alias("dice"))
+                          F.array_max(F.array(*[_best_dice(pairs, earlier, t, min_dice) for t in texts])).alias("dice"))
                  for name, texts in known.items()]
-        return F.when(F.exists(pairs, lambda b: b.isin(sorted(telling))),
-                      F.filter(F.array(*found), lambda f: f["dice"].isNotNull()))
+        return F.filter(F.array(*found), lambda f: f["dice"].isNotNull())
 
+    pairs = unused(docs.columns, "_pairs")
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     none = F.array().cast("array<struct<license:string,dice:double>>")
     rest = [F.col(f"`{c}`") for c in docs.columns if c not in (text_col, "licenses")]
-    return docs.select(*rest, F.coalesce(_bound(bigrams(text), stated), none).alias("licenses"))
+    licenses = F.when(F.exists(F.expr(_among(pairs, telling)), lambda told: told), once(_earlier(F.col(pairs)), stated))
+    return docs.select(*rest, bigrams(text).alias(pairs)).select(*rest, F.coalesce(licenses, none).alias("licenses"))
