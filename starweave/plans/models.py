@@ -100,8 +100,7 @@ def score_doubtful_claims(model: PipelineModel, data: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- reopening
 
 REOPEN_CATEGORICAL = ("CODEGARA", "CODNATSI", "MOTIF", "LIEUSINI")
-REOPEN_NUMERIC = ("reserve", "closure_paid", "closing_days", "closure_rows", "payments", "payments_paid",
-                  "late_payments")
+REOPEN_NUMERIC = ("reserve", "closure_paid", "closing_days", "payments", "payments_paid")
 
 
 def _split(claim: Column) -> Column:
@@ -109,8 +108,9 @@ def _split(claim: Column) -> Column:
 
 
 def reopening_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per closed claim coverage with its closure and payment history;
-    the label says whether it was reopened."""
+    """One row per closed claim coverage with what was known when it first closed:
+    that closure row and the payments up to its day.  What came later could tell of
+    a reopening.  The label says whether it was reopened."""
     c = read_table(spark, tables_dir, "claim_closures")
     r = read_table(spark, tables_dir, "claim_reopenings")
     p = read_table(spark, tables_dir, "claim_payments")
@@ -121,23 +121,23 @@ def reopening_features(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.datediff(day("DATE_CLOTURE"), day("DATE_OUVERTURE")).alias("lag"))
                .where(F.col("claim_no").isNotNull() & F.col("CODEGARA").isNotNull())
                .groupBy("claim_no", "CODEGARA")
-               .agg(*[_first(x) for x in REOPEN_CATEGORICAL if x != "CODEGARA"],
-                    _num(F.max("res")).alias("reserve"), _num(F.max("paid")).alias("closure_paid"),
-                    _num(F.max("lag")).alias("closing_days"), F.count(F.lit(1)).cast("double").alias("closure_rows"),
-                    F.max("closed_on").alias("closed_on")))
+               .agg(F.min_by(F.struct(*[x for x in REOPEN_CATEGORICAL if x != "CODEGARA"], _num(F.col("res")).alias("reserve"),
+                                      _num(F.col("paid")).alias("closure_paid"), _num(F.col("lag")).alias("closing_days"),
+                                      "closed_on"),
+                             F.struct(F.col("closed_on").isNull(), "closed_on", "src_file", "src_line")).alias("first"))
+               .select("claim_no", "CODEGARA", "first.*"))
     pays = (p.select(text("SINISTRE").alias("claim_no"), text("CODEGARA").alias("CODEGARA"),
                      amount("MNT_REGLEMENT").alias("amt"), day("DATESAIS").alias("pay_date"))
              .where(F.col("claim_no").isNotNull() & F.col("CODEGARA").isNotNull()))
     history = (closed.select("claim_no", "CODEGARA", "closed_on").join(pays, ["claim_no", "CODEGARA"])
-                     .groupBy("claim_no", "CODEGARA")
+                     .where("pay_date <= closed_on").groupBy("claim_no", "CODEGARA")
                      .agg(F.count(F.lit(1)).cast("double").alias("payments"),
-                          _num(F.sum("amt")).alias("payments_paid"),
-                          F.count_if(F.col("pay_date") > F.col("closed_on")).cast("double").alias("late_payments")))
+                          _num(F.sum("amt")).alias("payments_paid")))
     reopened = (r.select(text("NUMESINI").alias("claim_no"), text("CODEGARA").alias("CODEGARA"))
                  .na.drop().distinct().withColumn("label", F.lit(1.0)))
     data = (closed.join(history, ["claim_no", "CODEGARA"], "left")
                   .join(reopened, ["claim_no", "CODEGARA"], "left")
-                  .fillna({"payments": 0.0, "payments_paid": 0.0, "late_payments": 0.0, "label": 0.0}))
+                  .fillna({"payments": 0.0, "payments_paid": 0.0, "label": 0.0}))
     return _fill_categories(data, REOPEN_CATEGORICAL).withColumn("held_out", _split(F.col("claim_no")))
 
 
@@ -161,7 +161,11 @@ SETTLE_NUMERIC = ("initial_reserve", "current_reserve", "paid_so_far", "payments
 def settlement_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per opened claim coverage: opening attributes, payments so far
     and, for closed coverages, the settled amount of the last closure row.  A
-    coverage reopened after its last closure is open again."""
+    coverage reopened after its last closure is open again.
+
+    Open coverages have only some of their payments yet.  So that closed ones look
+    alike, their payments count up to a day between opening and closing, which
+    follows from the claim and coverage."""
     o = read_table(spark, tables_dir, "claim_openings")
     p = read_table(spark, tables_dir, "claim_payments")
     c = read_table(spark, tables_dir, "claim_closures")
@@ -173,18 +177,15 @@ def settlement_features(spark: SparkSession, tables_dir: str) -> DataFrame:
                         + F.coalesce(amount("MONTANT_RESERVE_DEBUT_H"), zero)).alias("ir"),
                        (F.coalesce(amount("MONTANT_RESERVE_P"), zero)
                         + F.coalesce(amount("MONTANT_RESERVE_H"), zero)).alias("cr"),
-                       text("NBR_VICTIME").try_cast("double").alias("v"))
+                       text("NBR_VICTIME").try_cast("double").alias("v"), day("DATE_CREATION_OUVERTURE").alias("d"))
                .where(F.col("claim_no").isNotNull() & F.col("CODEGARA").isNotNull())
                .groupBy("claim_no", "CODEGARA")
                .agg(*[_first(x) for x in SETTLE_CATEGORICAL if x != "CODEGARA"],
                     _num(F.sum("ir")).alias("initial_reserve"), _num(F.sum("cr")).alias("current_reserve"),
-                    _num(F.max("v")).alias("victims")))
-    paid = (p.select(text("SINISTRE").alias("claim_no"), text("CODEGARA").alias("CODEGARA"),
-                     amount("MNT_REGLEMENT").alias("amt"))
-             .where(F.col("claim_no").isNotNull() & F.col("CODEGARA").isNotNull())
-             .groupBy("claim_no", "CODEGARA")
-             .agg(F.coalesce(F.sum("amt"), zero).cast("double").alias("paid_so_far"),
-                  F.count(F.lit(1)).cast("double").alias("payments_so_far")))
+                    _num(F.max("v")).alias("victims"), F.min("d").alias("opened_on")))
+    payments = (p.select(text("SINISTRE").alias("claim_no"), text("CODEGARA").alias("CODEGARA"),
+                         amount("MNT_REGLEMENT").alias("amt"), day("DATESAIS").alias("pay_date"))
+                 .where(F.col("claim_no").isNotNull() & F.col("CODEGARA").isNotNull()))
     settled = (c.select(text("NUMESINI").alias("claim_no"), text("CODEGARA").alias("CODEGARA"),
                         amount("MNT_REGLEMENT").alias("amt"),
                         F.struct(day("DATE_CLOTURE").alias("d"), "src_file", "src_line").alias("o"))
@@ -195,11 +196,18 @@ def settlement_features(spark: SparkSession, tables_dir: str) -> DataFrame:
                          day("DATE_REOUVERTURE").alias("d"))
                  .na.drop().groupBy("claim_no", "CODEGARA").agg(F.max("d").alias("last_reopened")))
     open_again = F.coalesce(F.col("last_reopened") > F.col("last_closed"), F.lit(False))
-    data = (opened.join(paid, ["claim_no", "CODEGARA"], "left")
-                  .join(settled.withColumn("closed", F.lit(True)), ["claim_no", "CODEGARA"], "left")
-                  .join(reopened, ["claim_no", "CODEGARA"], "left")
-                  .withColumn("closed", F.col("closed") & ~open_again).drop("last_closed", "last_reopened")
-                  .fillna({"paid_so_far": 0.0, "payments_so_far": 0.0, "closed": False}))
+    share = F.pmod(F.xxhash64("claim_no", "CODEGARA"), F.lit(1000)) / 1000
+    seen_until = F.date_add("opened_on", F.floor(F.datediff("last_closed", "opened_on") * share).cast("int"))
+    known = (opened.join(settled.withColumn("closed", F.lit(True)), ["claim_no", "CODEGARA"], "left")
+                   .join(reopened, ["claim_no", "CODEGARA"], "left")
+                   .withColumn("closed", F.coalesce(F.col("closed") & ~open_again, F.lit(False)))
+                   .withColumn("seen_until", F.when(F.col("closed"), seen_until)))
+    paid = (known.select("claim_no", "CODEGARA", "closed", "seen_until").join(payments, ["claim_no", "CODEGARA"])
+                 .where("not closed or pay_date <= seen_until").groupBy("claim_no", "CODEGARA")
+                 .agg(F.coalesce(F.sum("amt"), zero).cast("double").alias("paid_so_far"),
+                      F.count(F.lit(1)).cast("double").alias("payments_so_far")))
+    data = (known.drop("opened_on", "last_closed", "last_reopened", "seen_until")
+                 .join(paid, ["claim_no", "CODEGARA"], "left").fillna({"paid_so_far": 0.0, "payments_so_far": 0.0}))
     return _fill_categories(data, SETTLE_CATEGORICAL)
 
 

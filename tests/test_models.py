@@ -1,5 +1,6 @@
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import functions as F
 
 from starweave.plans import models
 from starweave.plans.common import day, text
@@ -40,3 +41,25 @@ def test_a_coverage_reopened_after_its_last_closure_is_open(spark, tiny):
     assert reopened
     open_now = models.settlement_features(spark, tiny).where("not closed").select("claim_no", "CODEGARA").collect()
     assert {tuple(r) for r in open_now} == (opened.keys() - closed.keys()) | reopened
+
+
+def test_later_payments_and_closures_do_not_change_what_is_learned_from(spark, tiny, tmp_path):
+    # Made-up later rows: every payment and closure once more, long after the others.
+    for table, date in (("claim_payments", "DATESAIS"), ("claim_closures", "DATE_CLOTURE"),
+                        ("claim_reopenings", None), ("claim_openings", None)):
+        rows = read_table(spark, tiny, table)
+        if date:
+            rows = rows.unionByName(rows.withColumns({date: F.lit("9999-12-31"), "MNT_REGLEMENT": F.lit("99999.00")}))
+        rows.write.parquet(f"{tmp_path}/{table}.parquet")
+    plain = lambda df: sorted(map(repr, df.collect()))
+
+    dated = lambda path: models.reopening_features(spark, path).where("closed_on < '9999-12-31'")
+    before = plain(dated(tiny))
+    assert before and plain(dated(str(tmp_path))) == before
+
+    # Only payments are added here, since a later closure does change the settled amount.
+    rows = read_table(spark, tiny, "claim_closures")
+    rows.write.mode("overwrite").parquet(f"{tmp_path}/claim_closures.parquet")
+    closed = lambda path: models.settlement_features(spark, path).where("closed")
+    assert plain(closed(str(tmp_path))) == plain(closed(tiny))
+    assert closed(tiny).where("payments_so_far > 0").count() > 0
