@@ -83,3 +83,16 @@ def test_stream_validation_splits_every_row_once(spark, tiny):
     assert bad.count() + good.count() == total
     both = good.select("src_file", "src_line").intersect(bad.select("src_file", "src_line"))
     assert both.count() == 0
+
+
+def same_from_folders(spark, job, tables_dir, tables=deliveries.EXTRACT_TABLES):
+    """Whether ``job`` gives the same rows when each table is a folder of files."""
+    folders = tempfile.mkdtemp(prefix="tables-")
+    for table in tables:
+        spark.read.parquet(f"{tables_dir}/{table}.parquet").repartition(3).write.parquet(f"{folders}/{table}.parquet")
+    found, expected = job(spark, folders).collect(), job(spark, tables_dir).collect()
+    return bool(found) and normalized(map(tuple, found)) == normalized(map(tuple, expected))
+
+
+def test_stream_dedupe_reads_tables_stored_as_folders(spark, tiny):
+    assert same_from_folders(spark, deliveries.stream_dedupe_deliveries, tiny)
