@@ -96,3 +96,7 @@ def same_from_folders(spark, job, tables_dir, tables=deliveries.EXTRACT_TABLES):
 
 def test_stream_dedupe_reads_tables_stored_as_folders(spark, tiny):
     assert same_from_folders(spark, deliveries.stream_dedupe_deliveries, tiny)
+
+
+def test_stream_load_reads_tables_stored_as_folders(spark, tiny):
+    assert same_from_folders(spark, deliveries.stream_load_deliveries, tiny)
