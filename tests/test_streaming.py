@@ -104,3 +104,7 @@ def test_stream_load_reads_tables_stored_as_folders(spark, tiny):
 
 def test_stream_paid_by_week_reads_a_table_stored_as_a_folder(spark, tiny):
     assert same_from_folders(spark, deliveries.stream_paid_by_week, tiny, ["claim_payments"])
+
+
+def test_stream_validation_reads_tables_stored_as_folders(spark, tiny):
+    assert same_from_folders(spark, deliveries.stream_validate_deliveries, tiny)
