@@ -17,8 +17,10 @@ import tempfile
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from starweave.session import materialize
 
@@ -62,7 +64,9 @@ def distinct_texts(records: Iterable[tuple], table_bytes: int = TABLE_BYTES,
         if held > table_bytes and len(table) > 1 and level < 32:
             break
     else:
-        for content, value in table.items():
+        # Each record leaves the table as it goes out, so that no text is held twice.
+        while table:
+            content, value = table.popitem()
             yield content, *value
         return
     with tempfile.TemporaryDirectory(prefix="grace-") as folder:
@@ -71,9 +75,9 @@ def distinct_texts(records: Iterable[tuple], table_bytes: int = TABLE_BYTES,
             def spill(record):
                 pickle.dump(record, files[record[1][level] % SPILL_FILES], pickle.HIGHEST_PROTOCOL)
 
-            for content, value in table.items():
+            while table:
+                content, value = table.popitem()
                 spill((content, *value))
-            table.clear()
             for record in records:
                 spill(record)
             for file in files:
@@ -98,17 +102,29 @@ def fold_text(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass").lower()
 
 
-def _frames(records: Iterator[tuple], columns: list[str], first: int,
-            batch_bytes: int = 16 << 20) -> Iterator[pd.DataFrame]:
+def _batches(records: Iterator[tuple], schema: pa.Schema, first: int,
+             batch_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
+
+    def batch():
+        columns = [pa.array(values, field.type) for values, field in zip(zip(*rows), schema)]
+        return pa.RecordBatch.from_arrays(columns, schema=schema)
+
     for r in records:
         rows.append(r[first:])
         held += len(r[0]) + 100
         if held > batch_bytes:
-            yield pd.DataFrame(rows, columns=columns, dtype=object)
+            yield batch()
             rows, held = [], 0
     if rows:
-        yield pd.DataFrame(rows, columns=columns, dtype=object)
+        yield batch()
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """One row at a time, so that a batch is not held as Python objects as well."""
+    for batch in batches:
+        for row in zip(*batch.columns):
+            yield tuple(value.as_py() for value in row)
 
 
 def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -117,28 +133,23 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     ``keep_rows`` counts the rows that carry ``keep_id``.
     """
-    columns = ["content", "digest", "keep_id", "keep_rows", "group_size"]
-    id_type = docs.schema[id_col].dataType.simpleString()
+    id_type = docs.schema[id_col].dataType
+    values = f"digest binary, keep_id {id_type.simpleString()}, keep_rows long, group_size long"
+    digests = pa.schema([("digest", pa.binary()), ("keep_id", to_arrow_type(id_type)), ("keep_rows", pa.int64()),
+                         ("group_size", pa.int64())])
+    contents = digests.insert(0, pa.field("content", pa.binary()))
 
     def within_task(batches):
-        def records():
-            for batch in batches:
-                for key, missing, text in zip(batch["id"].tolist(), batch["id"].isna().tolist(),
-                                              batch["text"].tolist()):
-                    content = fold_text(text)
-                    yield (content, hashlib.sha256(content).digest(), None if missing else key, 1, 1)
-        yield from _frames(distinct_texts(records(), table_bytes), columns, 0)
+        folded = ((key, fold_text(text)) for key, text in _rows(batches))
+        records = ((content, hashlib.sha256(content).digest(), key, 1, 1) for key, content in folded)
+        yield from _batches(distinct_texts(records, table_bytes), contents, 0)
 
     def across_tasks(batches):
-        records = ((content, digest, None if pd.isna(key) else key, with_key, rows)
-                   for b in batches for content, digest, key, with_key, rows
-                   in b.itertuples(index=False, name=None))
-        yield from _frames(distinct_texts(records, table_bytes), columns[1:], 1)
+        yield from _batches(distinct_texts(_rows(batches), table_bytes), digests, 1)
 
-    values = f"digest binary, keep_id {id_type}, keep_rows long, group_size long"
     local = (docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
-                 .mapInPandas(within_task, f"content binary, {values}"))
-    return (local.repartition("digest").mapInPandas(across_tasks, values)
+                 .mapInArrow(within_task, f"content binary, {values}"))
+    return (local.repartition("digest").mapInArrow(across_tasks, values)
                  .select(F.lower(F.hex("digest")).alias("text_sha256"), "keep_id", "keep_rows",
                          "group_size"))
 

@@ -1,4 +1,5 @@
 import hashlib
+import tracemalloc
 
 from starweave.llm.exact_dedup import distinct_texts, drop_exact_copies, fold_text, mark_exact_copies
 
@@ -26,3 +27,20 @@ def test_marks_and_drops_copies(spark, odd_docs, no_docs):
     left = drop_exact_copies(odd_docs)
     assert left.columns == odd_docs.columns and left.count() == len(groups)
     assert mark_exact_copies(no_docs).count() == 0
+
+
+def test_texts_are_released_as_they_go_out():
+    def records():
+        for i in range(400):
+            text = str(i).encode() * 5000
+            yield text, hashlib.sha256(text).digest(), i, 1, 1
+
+    tracemalloc.start()
+    found = distinct_texts(records())
+    next(found)
+    full = tracemalloc.get_traced_memory()[0]
+    for _ in range(300):
+        next(found)
+    left = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert left < full / 2
