@@ -183,26 +183,37 @@ def unknown_member_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("unknown_facts") / F.col("facts")).alias("unknown_share"))
 
 
-def integrity_checks(warehouse: ParquetWarehouse, stats=None) -> DataFrame:
+def unresolved_keys(facts: DataFrame, dims, roles) -> DataFrame:
+    """Per foreign key, the facts whose id is null or not held by exactly one member.
+
+    Facts are counted per id before they meet the members, so the many facts of one
+    member, such as the unknown one, never gather in one task.
+    """
+    used = facts.select(F.inline(F.array(*[
+        F.struct(F.lit(spec.table).alias("dimension"), F.col(fk).cast("long").alias("id"), F.lit(fk).alias("role"))
+        for fk, spec in roles.items()])))
+    used = used.groupBy("dimension", "id", "role").agg(F.count(F.lit(1)).alias("facts"))
+    members = reduce(DataFrame.unionByName, [
+        dims[spec.table].select(F.lit(spec.table).alias("dimension"), F.col(spec.id_col).cast("long").alias("id"))
+        for spec in {spec.table: spec for spec in roles.values()}.values()])
+    members = members.groupBy("dimension", "id").agg(F.count(F.lit(1)).alias("members"))
+    unresolved = F.when(F.coalesce(F.col("members") != 1, F.lit(True)), F.col("facts")).otherwise(0)
+    per_role = used.join(members, ["dimension", "id"], "left").groupBy("role").agg(F.sum(unresolved).alias("violations"))
+    # A role without any fact has no violation either.
+    names = facts.sparkSession.createDataFrame([(fk,) for fk in roles], "role string")
+    return names.join(per_role, "role", "left").select(
+        F.concat("role", F.lit("_unresolved")).alias("check_name"),
+        F.coalesce("violations", F.lit(0)).cast("long").alias("violations"))
+
+
+def integrity_checks(warehouse: ParquetWarehouse) -> DataFrame:
     """Violations of the star's invariants: fact keys without exactly one member,
     business keys held by several members, missing unknown members."""
     dims = read_dimensions(warehouse)
     facts = warehouse.read(CLAIMS_STAR.fact.table)
     roles = {fk: CLAIMS_STAR.dates for fk in CLAIMS_STAR.fact.date_roles}
     roles.update(CLAIMS_STAR.fact.dimension_roles)
-    checked = facts.select(*roles)
-    for fk, spec in roles.items():
-        ids = dims[spec.table].groupBy(spec.id_col).agg(F.count(F.lit(1)).alias(f"_{fk}_n")) \
-            .withColumnRenamed(spec.id_col, f"_{fk}_id")
-        if _small(dims, spec.table, stats):
-            ids = F.broadcast(ids)
-        checked = checked.join(ids, checked[fk] == ids[f"_{fk}_id"], "left")
-    fact_checks = checked.agg(*[
-        F.count_if(F.col(fk).isNull() | F.coalesce(F.col(f"_{fk}_n") != 1, F.lit(True)))
-        .alias(f"{fk}_unresolved") for fk in roles])
-    rows = [fact_checks.select(F.inline(F.array(*[
-        F.struct(F.lit(f"{fk}_unresolved").alias("check_name"),
-                 F.col(f"{fk}_unresolved").alias("violations")) for fk in roles])))]
+    rows = [unresolved_keys(facts, dims, roles)]
     for spec in CLAIMS_STAR.all_dimensions:
         long = to_long(dims[spec.table], spec)
         dup = (long.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
@@ -220,7 +231,7 @@ def integrity_checks(warehouse: ParquetWarehouse, stats=None) -> DataFrame:
 def fact_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check the star of a full load into an empty warehouse."""
     result = full_load(spark, tables_dir)
-    return integrity_checks(result.warehouse, result.stats)
+    return integrity_checks(result.warehouse)
 
 
 def table_sizes(warehouse: ParquetWarehouse) -> dict[str, int]:

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starweave.plans import claims
 from starweave.sources import warehouse as targets
 from starweave.sources.warehouse import ParquetWarehouse
 
@@ -50,3 +51,14 @@ def test_a_failed_exchange_puts_the_old_rows_back(spark, facts, monkeypatch):
     with pytest.raises(OSError):
         facts.publish_partition(spark.range(3), "facts", "load_id", "01")
     assert rows(facts) == BEFORE
+
+
+def test_integrity_check_counts_facts_before_they_meet_members(spark, tiny):
+    from starweave.plans.star_jobs import full_load, integrity_checks, unresolved_keys
+    checks = integrity_checks(full_load(spark, tiny).warehouse)
+    joins = [line for line in checks._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert joins and not any("fk_" in line for line in joins)
+    facts = spark.createDataFrame([(1,), (1,), (2,), (3,), (None,)], "fk_garantie long")
+    members = spark.createDataFrame([(1, "A"), (2, "B"), (2, "C")], "id long, code_garantie string")
+    found = unresolved_keys(facts, {claims.DIM_GARANTIE.table: members}, {"fk_garantie": claims.DIM_GARANTIE})
+    assert [tuple(r) for r in found.collect()] == [("fk_garantie_unresolved", 3)]
