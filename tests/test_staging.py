@@ -35,3 +35,12 @@ def test_same_multiset_counts_repeats_and_nulls(spark):
     assert same_multiset(a, b)
     assert not same_multiset(a, c)
     assert not same_multiset(c, a)
+
+
+def test_tables_are_compared_without_shuffling_their_texts(spark):
+    from starweave.operators.sets import multiset_differences
+    a = spark.createDataFrame([(1, "a", "bc"), (1, "", None)], "n int, x string, y string")
+    b = spark.createDataFrame([(1, "ab", "c"), (1, None, "")], "n int, x string, y string")
+    found = multiset_differences(a, b)
+    assert found.count() == 4
+    assert [kind for _, kind in found.dtypes] == ["int", "binary", "bigint"]
