@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 
 def row_digest(columns: Iterable[str]) -> Column:
-    """SHA-256 of text columns, as 32 bytes.  Each value goes in with its length, so that only
+    """The first 16 bytes of the SHA-256 of text columns.  Each value goes in with its length, so that only
     equal rows (null equals null) have equal digests."""
-    return F.unhex(F.sha2(F.concat(*[F.coalesce(F.concat(F.length(f"`{c}`"), F.lit(":"), F.col(f"`{c}`")), F.lit("-"))
-                                     for c in columns]), 256))
+    texts = [F.coalesce(F.concat(F.length(f"`{c}`"), F.lit(":"), F.col(f"`{c}`")), F.lit("-")) for c in columns]
+    return F.unhex(F.substring(F.sha2(F.concat(*texts), 256), 1, 32))
 
 
 def multiset_differences(a: DataFrame, b: DataFrame) -> DataFrame:

@@ -56,3 +56,26 @@ def test_loads_resolve_the_same_facts_with_and_without_broadcasts(spark, tiny, m
     facts = [lookups.build_fact(staged, dims, claims.FAIT_SINISTRE, claims.DIM_DATE, broadcast_rows=limit)
              for limit in (1_000_000, 0)]
     assert facts[0].exceptAll(facts[1]).isEmpty() and facts[1].exceptAll(facts[0]).isEmpty()
+
+
+def test_large_dimensions_share_one_shuffle_of_the_facts(spark):
+    from starweave.operators.dimensions import build_dimensions
+    from starweave.plans import claims
+    # Made-up rows: some lack a key, or one of two key parts.
+    columns = [*claims.LOADED_COLUMNS, "src_file", "src_line"]
+    keys = {"NUMPOLICE": ["p1", None, "p2"], "ASSURE": ["A", "B", None, "A"], "IMMATRICULATION_ASSURE": ["1", None], "CODEINTE": ["b", ""]}
+    rows = [tuple(keys[c][i % len(keys[c])] if c in keys else "f" if c == "src_file" else str(i) if c == "src_line" else None
+                  for c in columns) for i in range(24)]
+    staged = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns))
+    dims = build_dimensions(staged, claims.DIMENSIONS) | build_dimensions(staged.limit(0), [claims.DIM_DATE], ["DATESURV"])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = lookups.build_fact(staged, dims, claims.FAIT_SINISTRE, claims.DIM_DATE, broadcast_rows=0)
+        joins = found._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin")
+        assert joins == len(claims.FAIT_SINISTRE.date_roles) + 1
+        got = sorted(map(tuple, found.collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    expected = lookups.build_fact(staged, dims, claims.FAIT_SINISTRE, claims.DIM_DATE)
+    assert got == sorted(map(tuple, expected.collect()), key=str)
