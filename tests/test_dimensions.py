@@ -50,6 +50,21 @@ def test_first_row_of_a_member_is_found_without_sorting_all_rows(spark, capsys):
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
+def test_candidates_are_reduced_before_dimensions_are_stacked(spark):
+    # Made-up rows: two policies and two names of one broker, repeated many times in two files.
+    staged = spark.range(4000).select(
+        F.concat(F.lit("f"), F.col("id") % 2).alias("src_file"), F.col("id").alias("src_line"),
+        F.concat(F.lit("P"), F.col("id") % 2).alias("NUMPOLICE"), F.lit("B1").alias("CODEINTE"),
+        F.when(F.col("id") % 4 < 2, "a").otherwise("b").alias("INTERMEDIAIRE"),
+        F.lit("2020-01-02").cast("date").alias("DATESURV"))
+    rows = member_rows(staged, [claims.DIM_DATE, claims.DIM_POLICE, claims.DIM_INTERMEDIAIRE], ["DATESURV"]).collect()
+    got = sorted((r.dimension, r.key[0], *r.attrs, *(r._order or ())) for r in rows)
+    assert got == [("dim_date", "2020-01-02"),
+                   ("dim_intermediaire", "B1", "a", "f0", 0), ("dim_intermediaire", "B1", "a", "f1", 1),
+                   ("dim_intermediaire", "B1", "b", "f0", 2), ("dim_intermediaire", "B1", "b", "f1", 3),
+                   ("dim_police", "P0"), ("dim_police", "P1")]
+
+
 def test_ids_do_not_depend_on_partitioning(spark, tiny):
     from starweave.plans.star_jobs import build_dim_assure
     before = spark.conf.get("spark.sql.shuffle.partitions")

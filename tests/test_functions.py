@@ -27,6 +27,15 @@ def test_lenient_dates_take_the_first_whole_text_match(spark):
                    dt.date(9999, 12, 31), None, None, None, None, None, None]
 
 
+def test_iso_dates_are_read_as_by_a_parser_for_their_format(spark):
+    vals = ["0000-01-01", "0001-01-01", "1582-10-10", "1900-02-29", "2000-02-29", "2021-13-01", "2021-00-10", "2021-01-01\n",
+            "2021-01-01 23:59:59", "2021-01-01 24:00:00", "2021-01-01 10:60:00", "0000-01-01 10:00:00", "2021-01-01T10:00:00"]
+    parsed = F.coalesce(F.try_to_date("v", "yyyy-MM-dd"), F.to_date(F.try_to_timestamp("v", F.lit("yyyy-MM-dd HH:mm:ss"))))
+    rows = one_col(spark, vals).select(
+        "v", parse_date("v").cast("string").alias("got"), parsed.cast("string").alias("expected")).collect()
+    assert [(r.v, r.got) for r in rows] == [(r.v, r.expected) for r in rows]
+
+
 def test_strict_dates_let_only_true_nulls_pass(spark):
     got = [r.ok for r in one_col(spark, [None, "junk", "NA", "2020-01-01"])
            .select(strict_date_ok("v").alias("ok")).collect()]
@@ -39,6 +48,12 @@ def test_date_format_classes(spark):
     assert got == ["iso_date", "iso_datetime", "month_first", "day_first", "malformed", "missing", "missing"]
 
 
+def test_amounts_with_too_many_digits_are_malformed(spark):
+    vals = ["9999999999999999.99", "10000000000000000", "-00000000000000000000012.5", "0" * 45, "1" * 45, "12\n"]
+    rows = one_col(spark, vals).select(parse_amount("v").alias("a"), amount_malformed("v").alias("m")).collect()
+    assert [r.m for r in rows] == [r.a is None for r in rows] == [False, True, False, False, True, True]
+
+
 def test_amounts(spark):
     vals = ["12", "-3.5", "7.25", "1 250,00", "12,5", "-", "1.234", "0", None]
     rows = one_col(spark, vals).select(parse_amount("v").alias("a"), amount_malformed("v").alias("m")).collect()

@@ -14,6 +14,12 @@ def test_frequent_keys_hold_every_key_with_the_share(spark):
     assert max(map(len, found.values())) <= 50
 
 
+def test_frequent_keys_hold_no_rare_key(spark):
+    rows = spark.range(10_000).select(F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string")).alias("a"))
+    assert frequent_keys(rows, {"fk": [F.col("a")]}) == {"fk": [("hot",)]}
+    assert frequent_keys(rows.limit(0), {"fk": [F.col("a")]}) == {"fk": []}
+
+
 def test_a_hot_key_spreads_over_all_tasks(spark):
     # A third of the made-up payments belong to one broker, a sixth to none.
     payments = spark.range(60_000).select(
